@@ -64,3 +64,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Write a completion marker after everything under ``path`` is saved."""
+    spark.createDataFrame([("done",)], "state string").coalesce(1).write.mode("overwrite").json(
+        f"{path}/_committed")
+
+
+def is_done(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_committed/_SUCCESS")
