@@ -51,9 +51,20 @@ def score_points(df: DataFrame, group: str, label: str = "label", score: str = "
     scores strictly lower), and the group totals n_pos, n_neg, n_points.
     Input rows must already be deduplicated and cleaned (see ``clean_scores``).
     """
-    pts = (df.groupBy(F.col(group).alias("g"), F.col(score).alias("s"))
-           .agg(F.count(F.when(F.col(label) == 1, 1)).alias("pos"),
-                F.count(F.when(F.col(label) == 0, 1)).alias("neg")))
+    pts = label_counts(df, group, label, score)
+    return points_from_counts(pts, group, score, ranges)
+
+
+def label_counts(df: DataFrame, group: str, label: str = "label", score: str = "score") -> DataFrame:
+    """(g, s, pos, neg): rows per group and distinct score, by label."""
+    return (df.groupBy(F.col(group).alias("g"), F.col(score).alias("s"))
+            .agg(F.count(F.when(F.col(label) == 1, 1)).alias("pos"),
+                 F.count(F.when(F.col(label) == 0, 1)).alias("neg")))
+
+
+def points_from_counts(pts: DataFrame, group: str = "g", score: str = "score",
+                       ranges: int = RANGES) -> DataFrame:
+    """``score_points`` from pre-aggregated (g, s, pos, neg) rows, one per group and score."""
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = pts.groupBy("g").agg(
         F.percentile_approx("s", fractions, 10 * ranges).alias("bounds"))
@@ -95,11 +106,16 @@ def roc_auc(df: DataFrame, group: str, label: str = "label", score: str = "score
     Mann-Whitney U) and divided once, so the value is exact and reproducible.
     Null when either class is absent.
     """
-    pts = score_points(clean_scores(df, label, score), group, label, score)
+    pts = label_counts(clean_scores(df, label, score), group, label, score)
+    return auc_from_counts(pts, df.select(group).distinct(), group)
+
+
+def auc_from_counts(counts: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """(group, n_pos, n_neg, auc) from (g, s, pos, neg) counts; ``groups`` lists every group to report."""
+    pts = points_from_counts(counts, group)
     twice_u = F.sum(F.col("pos") * (F.col("neg_below") * 2 + F.col("neg")))
     agg = pts.groupBy(group).agg(F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
                                  twice_u.alias("twice_u"))
-    groups = df.select(group).distinct()
     return (groups.join(agg, group, "left")
             .select(group,
                     F.coalesce("n_pos", F.lit(0)).cast("bigint").alias("n_pos"),
@@ -184,6 +200,11 @@ def confusion_matrix(df: DataFrame, group: str, label: str = "label",
             .select(F.col(group).alias("g"), F.col(label).cast("int").alias("l"),
                     F.col(prediction).cast("int").alias("p")))
     counts = rows.groupBy("g", "l", "p").agg(F.count(F.lit(1)).alias("n"))
+    return confusion_from_counts(counts, group)
+
+
+def confusion_from_counts(counts: DataFrame, group: str) -> DataFrame:
+    """Zero-filled confusion cells from (g, l, p, n) counts of observed pairs."""
     classes = (counts.select("g", F.col("l").alias("c"))
                .union(counts.select("g", F.col("p").alias("c"))).distinct())
     grid = (classes.withColumnRenamed("c", "l")
