@@ -183,8 +183,10 @@ def score_current_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_reference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notebook's original order, kept for comparison with the leak-free study.
 
-    Drop incomplete records, fit dictionaries, scaler and 30 components on all
-    rows with the label and identifiers inside the vector, split at random
+    Drop incomplete records (and records with an infinite measure, which the
+    original data did not have and which would make the covariance matrix
+    undefined), fit dictionaries, scaler and 30 components on all rows with
+    the label and identifiers inside the vector, split at random
     70/30 with seed 42, train the five models and report the area under the
     ROC curve of ``rawPrediction`` as MLlib's default evaluator computes it
     (1000 bins), which the notebook printed as 'test accuracy'.
@@ -193,7 +195,7 @@ def replay_reference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlab.operators import models
     from churnlab.workspace import cut_lineage
 
-    clean = clean_rows(spark, data_dir)
+    clean = cleaning.finite_features(clean_rows(spark, data_dir), label="__none__", exclude=())
     state = fe.fit_features(clean, label="__none__", exclude=(), k=30)
     data = cut_lineage(state.transform(clean).select(
         F.col("features"), F.col(LABEL).cast("double").alias("label")))
