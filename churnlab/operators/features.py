@@ -76,8 +76,10 @@ class FeatureState:
     def index(self, df: DataFrame) -> DataFrame:
         for c in self.joined:
             df = index_with_dictionary(df, self.dictionary, c)
-        indexer = self.stage(StringIndexerModel)
-        return indexer.transform(df) if indexer is not None else df
+        for s in self.pipeline.stages:
+            if isinstance(s, StringIndexerModel):
+                df = s.transform(df)
+        return df
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``assembled``, ``scaled`` and (with PCA) ``pca``; ``features`` is the last."""
@@ -110,27 +112,27 @@ def _names(text: str | None) -> list[str]:
 
 
 def build_indexer(dictionary: DataFrame, columns: list[str], handle_invalid: str = "keep",
-                  max_labels: int = MAX_EMBEDDED_LABELS) -> tuple[StringIndexerModel | None, list[str]]:
-    """Indexer for columns with small dictionaries; returns it and the columns left for joins.
+                  max_labels: int = MAX_EMBEDDED_LABELS) -> tuple[list[StringIndexerModel], list[str]]:
+    """Indexers for columns with small dictionaries, and the columns left for joins.
 
     Only the per-column sizes are collected first; labels are collected only
-    for columns whose size is below ``max_labels``.
+    for columns whose size is below ``max_labels``. Each column gets its own
+    single-column model, so its unseen-value index is its own dictionary size.
     """
     sizes = {r["column_name"]: r["n"] for r in
              dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     small = [c for c in columns if sizes.get(c, 0) <= max_labels]
     joined = [c for c in columns if c not in small]
     if not small:
-        return None, joined
+        return [], joined
     labels = {c: [] for c in small}
     rows = (dictionary.where(F.col("column_name").isin(small))
             .select("column_name", "value", "idx").collect())
     for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
         labels[r["column_name"]].append(r["value"])
-    model = StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in small], inputCols=small,
-        outputCols=[index_column(c) for c in small], handleInvalid=handle_invalid)
-    return model, joined
+    models = [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=index_column(c),
+                                             handleInvalid=handle_invalid) for c in small]
+    return models, joined
 
 
 def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...] = ID_COLUMNS,
@@ -147,11 +149,10 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
     dictionary = category_dictionary(train, categorical) if categorical else \
         train.sparkSession.createDataFrame([], "column_name string, value string, idx int, n bigint")
     dictionary = _materialize(dictionary)
-    indexer, joined = build_indexer(dictionary, categorical, handle_invalid)
+    indexers, joined = build_indexer(dictionary, categorical, handle_invalid)
     names = numeric + [index_column(c) for c in categorical]
     assembler = VectorAssembler(inputCols=names, outputCol="assembled", handleInvalid="error")
-    state = FeatureState(numeric, categorical, PipelineModel(
-        ([indexer] if indexer is not None else []) + [assembler]), dictionary, joined)
+    state = FeatureState(numeric, categorical, PipelineModel(indexers + [assembler]), dictionary, joined)
     if not scale:
         return state
     assembled = state.transform(train)
