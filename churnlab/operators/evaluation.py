@@ -27,6 +27,63 @@ def clean_scores(df: DataFrame, label: str = "label", score: str = "score") -> D
     return df.where(F.col(label).isNotNull() & F.col(score).isNotNull() & ~F.isnan(F.col(score)))
 
 
+def summarize(df: DataFrame, group: str, label: str = "label", score: str = "score",
+              prediction: str | None = "prediction", materialize: bool = True) -> DataFrame:
+    """(g, s, l, p, n): scored rows counted per group, rankable score, label and prediction.
+
+    ``s`` is the score when the row can be ranked (label and score present,
+    score not NaN) and null otherwise. Every metric below derives from this
+    one aggregation, so the scored rows are read and shuffled once; the
+    summary (at most one row per group, distinct score and label/prediction
+    pair) is written to the checkpoint folder and reused.
+    """
+    usable = F.col(label).isNotNull() & F.col(score).isNotNull() & ~F.isnan(F.col(score))
+    pred = F.col(prediction).cast("int") if prediction else F.lit(None).cast("int")
+    out = (df.groupBy(F.col(group).alias("g"), F.when(usable, F.col(score)).alias("s"),
+                      F.col(label).cast("int").alias("l"), pred.alias("p"))
+           .agg(F.count(F.lit(1)).alias("n")))
+    if materialize:
+        from churnlab.workspace import cut_lineage
+        out = cut_lineage(out)
+    return out
+
+
+def summary_points(summary: DataFrame) -> DataFrame:
+    """(g, s, pos, neg) of rankable rows from a summary."""
+    return (summary.where(F.col("s").isNotNull()).groupBy("g", "s")
+            .agg(F.sum(F.when(F.col("l") == 1, F.col("n")).otherwise(0)).alias("pos"),
+                 F.sum(F.when(F.col("l") == 0, F.col("n")).otherwise(0)).alias("neg")))
+
+
+def auc_from_summary(summary: DataFrame, group: str) -> DataFrame:
+    groups = summary.select(F.col("g").alias(group)).distinct()
+    return auc_from_counts(summary_points(summary), groups, group)
+
+
+def accuracy_from_summary(summary: DataFrame, group: str) -> DataFrame:
+    rows = summary.where(F.col("l").isNotNull())
+    agg = rows.groupBy(F.col("g").alias(group)).agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("p") == F.col("l"), F.col("n")).otherwise(0)).alias("c"))
+    return agg.select(group, "n", safe_ratio(F.col("c"), F.col("n")).alias("accuracy"))
+
+
+def binary_counts_from_summary(summary: DataFrame, group: str) -> DataFrame:
+    rows = summary.where(F.col("l").isNotNull())
+
+    def cell(lab: int, pred: int):
+        return F.sum(F.when((F.col("l") == lab) & (F.col("p") == pred), F.col("n")).otherwise(0))
+
+    return rows.groupBy(F.col("g").alias(group)).agg(
+        F.sum("n").alias("n"), cell(0, 0).alias("tn"), cell(0, 1).alias("fp"),
+        cell(1, 0).alias("fn"), cell(1, 1).alias("tp"))
+
+
+def confusion_from_summary(summary: DataFrame, group: str) -> DataFrame:
+    counts = (summary.where(F.col("l").isNotNull()).groupBy("g", "l", "p")
+              .agg(F.sum("n").alias("n")))
+    return confusion_from_counts(counts, group)
+
+
 def _bucket_of(bounds: Column, score: Column, length: int) -> Column:
     """Number of bounds strictly below ``score`` by binary search over a sorted array."""
     steps = max(1, length.bit_length())
@@ -106,8 +163,7 @@ def roc_auc(df: DataFrame, group: str, label: str = "label", score: str = "score
     Mann-Whitney U) and divided once, so the value is exact and reproducible.
     Null when either class is absent.
     """
-    pts = label_counts(clean_scores(df, label, score), group, label, score)
-    return auc_from_counts(pts, df.select(group).distinct(), group)
+    return auc_from_summary(summarize(df, group, label, score, None), group)
 
 
 def auc_from_counts(counts: DataFrame, groups: DataFrame, group: str) -> DataFrame:
@@ -127,7 +183,7 @@ def auc_from_counts(counts: DataFrame, groups: DataFrame, group: str) -> DataFra
 
 def roc_curve(df: DataFrame, group: str, label: str = "label", score: str = "score") -> DataFrame:
     """(group, threshold, tpr, fpr) at every distinct score, for groups with both classes."""
-    pts = score_points(clean_scores(df, label, score), group, label, score)
+    pts = points_from_counts(summary_points(summarize(df, group, label, score, None)), group, score)
     return (pts.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
             .select(group, F.col(score).alias("threshold"),
                     safe_ratio(F.col("n_pos") - F.col("pos_below"), F.col("n_pos")).alias("tpr"),
@@ -143,7 +199,7 @@ def binned_roc_auc(df: DataFrame, group: str, label: str = "label", score: str =
     is the trapezoid sum over those points, as MLlib's evaluator does with
     ``numBins``. Only groups with both classes are reported.
     """
-    pts = score_points(clean_scores(df, label, score), group, label, score)
+    pts = points_from_counts(summary_points(summarize(df, group, label, score, None)), group, score)
     pts = pts.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
     size = F.greatest(F.floor(F.col("n_points") / F.lit(num_bins)), F.lit(1))
     rank_desc = F.col("n_points") - F.col("n_below") - 1

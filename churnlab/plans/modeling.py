@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab import workspace
 from churnlab.operators import cleaning, features as fe
 from churnlab.operators.splitting import keyed_split, random_split, split_counts as count_parts
 from churnlab.plans.profiling import EXTRACT, extract
-from churnlab.plans.study import ChurnStudy, as_arrays
+from churnlab.plans.study import STATE_FORMAT, ChurnStudy, as_arrays
 from churnlab.schema import KEY, LABEL, VERSION, categorical_columns, index_column
 from churnlab.sources.tables import table_path
 
@@ -36,53 +37,63 @@ def finite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.finite_features(clean_rows(spark, data_dir))
 
 
+def table_state(spark: SparkSession, data_dir: str, finite: bool) -> tuple[DataFrame, fe.FeatureState]:
+    """Rows and feature state fitted on the whole table, saved once and shared by the jobs below.
+
+    ``finite=False``: rows kept by ``drop_missing``, dictionaries only.
+    ``finite=True``: those rows with finite features; dictionaries, scaler and 30 components.
+    """
+    rows = finite_rows(spark, data_dir) if finite else clean_rows(spark, data_dir)
+    path = table_path(data_dir, EXTRACT)
+    folder = workspace.stable_dir(spark, "table_features", path, workspace.fingerprint(spark, path),
+                                  STATE_FORMAT, f"finite={finite}")
+    if workspace.is_done(spark, folder):
+        return rows, fe.FeatureState.load(spark, folder)
+    state = fe.fit_features(rows, k=30 if finite else None, scale=finite)
+    state.save(folder)
+    workspace.mark_done(spark, folder)
+    return rows, fe.FeatureState.load(spark, folder)
+
+
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_rows(spark, data_dir)
     return fe.category_dictionary(clean, categorical_columns(clean.schema))
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_rows(spark, data_dir)
-    state = fe.fit_features(clean, scale=False)
+    clean, state = table_state(spark, data_dir, finite=False)
     cats = categorical_columns(clean.schema)
     return state.index(clean).select(KEY, VERSION, *[index_column(c) for c in cats])
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_rows(spark, data_dir)
-    state = fe.fit_features(clean, scale=False)
+    clean, state = table_state(spark, data_dir, finite=False)
     out = state.transform(clean)
     return as_arrays(out, "assembled", "features").select(KEY, VERSION, "features")
 
 
-def _scaled_state(spark: SparkSession, data_dir: str, k: int | None):
-    rows = finite_rows(spark, data_dir)
-    return rows, fe.fit_features(rows, k=k)
-
-
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = finite_rows(spark, data_dir)
-    state = fe.fit_features(rows, scale=False)
+    rows, state = table_state(spark, data_dir, finite=True)
     return fe.vector_stats(state.transform(rows), "assembled", state.feature_names)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, state = _scaled_state(spark, data_dir, None)
+    rows, state = table_state(spark, data_dir, finite=True)
     return as_arrays(state.transform(rows), "scaled").select(KEY, VERSION, "scaled")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, state = _scaled_state(spark, data_dir, 30)
+    _, state = table_state(spark, data_dir, finite=True)
     return fe.explained_variance(spark, state)
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, state = _scaled_state(spark, data_dir, 30)
+    _, state = table_state(spark, data_dir, finite=True)
     return fe.components(spark, state)
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, state = _scaled_state(spark, data_dir, 30)
+    rows, state = table_state(spark, data_dir, finite=True)
     return as_arrays(state.transform(rows), "pca").select(KEY, VERSION, "pca")
 
 

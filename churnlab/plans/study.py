@@ -43,7 +43,8 @@ class ChurnStudy:
     @staticmethod
     def for_path(spark: SparkSession, path: str, **kw) -> "ChurnStudy":
         """Study over a Parquet table, with its fitted state kept in a stable folder."""
-        settings = [path, STATE_FORMAT] + [f"{k}={v}" for k, v in sorted(kw.items())]
+        settings = [path, workspace.fingerprint(spark, path), STATE_FORMAT] + \
+            [f"{k}={v}" for k, v in sorted(kw.items())]
         return ChurnStudy(spark, spark.read.parquet(path),
                           state_dir=workspace.stable_dir(spark, "churn_study", *settings), **kw)
 
@@ -131,8 +132,9 @@ class ChurnStudy:
         n_train = F.first(F.when(F.col("split") == "train", F.col("count")), ignorenulls=True)
         n_test = F.first(F.when(F.col("split") == "test", F.col("count")), ignorenulls=True)
         sizes = sizes.agg(n_train.alias("n_train"), n_test.alias("n_test"))
-        counts = ev.binary_counts(preds, "model")
-        auc = ev.roc_auc(preds, "model").select("model", "auc")
+        summary = ev.summarize(preds, "model")
+        counts = ev.binary_counts_from_summary(summary, "model")
+        auc = ev.auc_from_summary(summary, "model").select("model", "auc")
         order = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("model"))
         return (counts.join(auc, "model").crossJoin(sizes)
                 .select("model", F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),

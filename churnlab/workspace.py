@@ -81,3 +81,26 @@ def mark_done(spark: SparkSession, path: str) -> None:
 
 def is_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_committed/_SUCCESS")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification times).
+
+    Saved fitted state is keyed by it, so state fitted on older data is never
+    reused once the data changes. Listing is the same metadata work Spark does
+    to plan a scan of the path.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha1()
+    if not fs.exists(root):
+        return "missing"
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode())
+    return digest.hexdigest()[:16]
