@@ -54,10 +54,13 @@ def index_with_dictionary(df: DataFrame, dictionary: DataFrame, column: str) ->
 
 @dataclass
 class FeatureState:
-    """Fitted feature preparation: dictionaries, indexer, assembler, scaler and PCA."""
+    """Fitted feature preparation: dictionaries (and indexers built from them), assembler,
+    scaler and PCA. Only the dictionary table and the assembler/scaler/PCA pipeline are
+    saved; indexers are rebuilt from the dictionary on load."""
 
     numeric: list[str]
     categorical: list[str]
+    indexers: list[StringIndexerModel]
     pipeline: PipelineModel
     dictionary: DataFrame
     joined: list[str] = field(default_factory=list)
@@ -76,17 +79,13 @@ class FeatureState:
     def index(self, df: DataFrame) -> DataFrame:
         for c in self.joined:
             df = index_with_dictionary(df, self.dictionary, c)
-        for s in self.pipeline.stages:
-            if isinstance(s, StringIndexerModel):
-                df = s.transform(df)
+        for s in self.indexers:
+            df = s.transform(df)
         return df
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``assembled``, ``scaled`` and (with PCA) ``pca``; ``features`` is the last."""
-        df = self.index(df)
-        for s in self.pipeline.stages:
-            if not isinstance(s, StringIndexerModel):
-                df = s.transform(df)
+        df = self.pipeline.transform(self.index(df))
         last = "pca" if self.stage(PCAModel) is not None else \
             "scaled" if "scaled" in df.columns else "assembled"
         return df.withColumn(self.output, F.col(last))
@@ -95,16 +94,18 @@ class FeatureState:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
         meta = self.dictionary.sparkSession.createDataFrame(
-            [(",".join(self.numeric), ",".join(self.categorical), ",".join(self.joined))],
-            "numeric string, categorical string, joined string")
-        meta.write.mode("overwrite").json(f"{path}/columns")
+            [(",".join(self.numeric), ",".join(self.categorical))],
+            "numeric string, categorical string")
+        meta.coalesce(1).write.mode("overwrite").json(f"{path}/columns")
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "FeatureState":
+    def load(spark: SparkSession, path: str, handle_invalid: str = "keep") -> "FeatureState":
         meta = spark.read.json(f"{path}/columns").first()
-        return FeatureState(_names(meta["numeric"]), _names(meta["categorical"]),
-                            PipelineModel.load(f"{path}/pipeline"),
-                            spark.read.parquet(f"{path}/dictionary"), _names(meta["joined"]))
+        categorical = _names(meta["categorical"])
+        dictionary = spark.read.parquet(f"{path}/dictionary")
+        indexers, joined = build_indexer(dictionary, categorical, handle_invalid)
+        return FeatureState(_names(meta["numeric"]), categorical, indexers,
+                            PipelineModel.load(f"{path}/pipeline"), dictionary, joined)
 
 
 def _names(text: str | None) -> list[str]:
@@ -152,7 +153,7 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
     indexers, joined = build_indexer(dictionary, categorical, handle_invalid)
     names = numeric + [index_column(c) for c in categorical]
     assembler = VectorAssembler(inputCols=names, outputCol="assembled", handleInvalid="error")
-    state = FeatureState(numeric, categorical, PipelineModel(indexers + [assembler]), dictionary, joined)
+    state = FeatureState(numeric, categorical, indexers, PipelineModel([assembler]), dictionary, joined)
     if not scale:
         return state
     assembled = state.transform(train)

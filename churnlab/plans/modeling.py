@@ -47,12 +47,15 @@ def table_state(spark: SparkSession, data_dir: str, finite: bool) -> tuple[DataF
     path = table_path(data_dir, EXTRACT)
     folder = workspace.stable_dir(spark, "table_features", path, workspace.fingerprint(spark, path),
                                   STATE_FORMAT, f"finite={finite}")
-    if workspace.is_done(spark, folder):
-        return rows, fe.FeatureState.load(spark, folder)
-    state = fe.fit_features(rows, k=30 if finite else None, scale=finite)
-    state.save(folder)
-    workspace.mark_done(spark, folder)
-    return rows, fe.FeatureState.load(spark, folder)
+
+    def build() -> fe.FeatureState:
+        if workspace.is_done(spark, folder):
+            return fe.FeatureState.load(spark, folder)
+        state = fe.fit_features(rows, k=30 if finite else None, scale=finite)
+        state.save(folder)
+        workspace.mark_done(spark, folder)
+        return state
+    return rows, workspace.remember(spark, folder, build)
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from churnlab.operators.splitting import keyed_split
 from churnlab.schema import ID_COLUMNS, KEY, LABEL, VERSION, feature_columns
 
 # Part of the saved-state key: bump when the fitted state's meaning changes.
-STATE_FORMAT = f"{__version__}-2"
+STATE_FORMAT = f"{__version__}-3"
 
 
 class TrainingDataError(ValueError):
@@ -53,10 +53,11 @@ class ChurnStudy:
     @cached_property
     def usable(self) -> DataFrame:
         """Latest usable record per customer with bucket and split, written once and reused."""
-        latest = cleaning.latest_per_key(self.table, self.key, self.version)
-        usable = cleaning.usable_rows(latest, self.label, self.exclude)
-        split = keyed_split(usable, self.key, self.train_fraction, self.seed)
-        return workspace.cut_lineage(split)
+        def build() -> DataFrame:
+            latest = cleaning.latest_per_key(self.table, self.key, self.version)
+            usable = cleaning.usable_rows(latest, self.label, self.exclude)
+            return keyed_split(usable, self.key, self.train_fraction, self.seed)
+        return workspace.written_table(self.spark, f"{self.state_dir}/usable", build)
 
     @property
     def train(self) -> DataFrame:
@@ -79,32 +80,39 @@ class ChurnStudy:
     @cached_property
     def features(self) -> fe.FeatureState:
         path = f"{self.state_dir}/features"
-        if workspace.is_done(self.spark, path):
-            return fe.FeatureState.load(self.spark, path)
-        numeric, cats = feature_columns(self.table.schema, self.label, self.exclude)
-        state = fe.fit_features(self.train, self.label, self.exclude, k=self.k,
-                                numeric=numeric, categorical=cats)
-        state.save(path)
-        workspace.mark_done(self.spark, path)
-        return fe.FeatureState.load(self.spark, path)
+
+        def build() -> fe.FeatureState:
+            if workspace.is_done(self.spark, path):
+                return fe.FeatureState.load(self.spark, path)
+            numeric, cats = feature_columns(self.table.schema, self.label, self.exclude)
+            state = fe.fit_features(self.train, self.label, self.exclude, k=self.k,
+                                    numeric=numeric, categorical=cats)
+            state.save(path)
+            workspace.mark_done(self.spark, path)
+            return state
+        return workspace.remember(self.spark, path, build)
 
     @cached_property
     def prepared(self) -> DataFrame:
         """(key, split, features vector, label) for every usable customer, written once."""
-        out = self.features.transform(self.usable).select(
-            self.key, "split", F.col("features"), F.col(self.label).cast("int").alias("label"))
-        return workspace.cut_lineage(out)
+        def build() -> DataFrame:
+            return self.features.transform(self.usable).select(
+                self.key, "split", F.col("features"), F.col(self.label).cast("int").alias("label"))
+        return workspace.written_table(self.spark, f"{self.state_dir}/prepared", build)
 
     def model(self, kind: str):
         path = f"{self.state_dir}/models/{kind}"
-        if workspace.is_done(self.spark, path):
-            return models.load_model(kind, f"{path}/model")
-        self.check_training_rows()
-        train = self.prepared.where(F.col("split") == "train")
-        fitted = models.fit_classifier(train, kind, seed=self.seed)
-        fitted.write().overwrite().save(f"{path}/model")
-        workspace.mark_done(self.spark, path)
-        return fitted
+
+        def build():
+            if workspace.is_done(self.spark, path):
+                return models.load_model(kind, f"{path}/model")
+            self.check_training_rows()
+            train = self.prepared.where(F.col("split") == "train")
+            fitted = models.fit_classifier(train, kind, seed=self.seed)
+            fitted.write().overwrite().save(f"{path}/model")
+            workspace.mark_done(self.spark, path)
+            return fitted
+        return workspace.remember(self.spark, path, build)
 
     # Outputs ------------------------------------------------------------------------------
 

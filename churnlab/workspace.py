@@ -104,3 +104,31 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     for e in sorted(entries):
         digest.update(e.encode())
     return digest.hexdigest()[:16]
+
+
+_MEMO: dict[tuple[str, str], object] = {}
+
+
+def remember(spark: SparkSession, path: str, build):
+    """The object saved at ``path``, built (or loaded) once per Spark application.
+
+    Fitted models are small driver-side objects; keeping them for the life of
+    the application saves reloading them for every job that scores with them.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _MEMO:
+        _MEMO[key] = build()
+    return _MEMO[key]
+
+
+def written_table(spark: SparkSession, path: str, build) -> DataFrame:
+    """Parquet table at ``path``, written from ``build()`` the first time it is asked for.
+
+    Shared intermediate results are written once to the shared folder and read
+    back by every later job; the completion marker is written last, so a job
+    stopped midway leaves nothing that counts as done.
+    """
+    if not is_done(spark, path):
+        build().write.mode("overwrite").parquet(f"{path}/data")
+        mark_done(spark, path)
+    return spark.read.parquet(f"{path}/data")
