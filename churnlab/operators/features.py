@@ -186,6 +186,12 @@ def vector_stats(df: DataFrame, column: str, names: list[str]) -> DataFrame:
                       F.when(F.col("n") >= 2, F.col("z.d")).alias("std"))
 
 
+def empty_stats(spark: SparkSession, names: list[str]) -> DataFrame:
+    """(pos, feature, mean, std) with null statistics, for a fit over no rows."""
+    rows = [(i, n, None, None) for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, "pos int, feature string, mean double, std double")
+
+
 def scaler_stats(spark: SparkSession, state: FeatureState) -> DataFrame:
     """(pos, feature, mean, std) as fitted by the scaler."""
     scaler = next(s for s in state.pipeline.stages if s.__class__.__name__ == "StandardScalerModel")

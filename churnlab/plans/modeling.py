@@ -19,7 +19,7 @@ from churnlab.operators import cleaning, features as fe
 from churnlab.operators.splitting import keyed_split, random_split, split_counts as count_parts
 from churnlab.plans.profiling import EXTRACT, extract
 from churnlab.plans.study import STATE_FORMAT, ChurnStudy, as_arrays
-from churnlab.schema import KEY, LABEL, VERSION, categorical_columns, index_column
+from churnlab.schema import KEY, LABEL, VERSION, categorical_columns, feature_names, index_column
 from churnlab.sources.tables import table_path
 
 
@@ -75,27 +75,42 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_arrays(out, "assembled", "features").select(KEY, VERSION, "features")
 
 
+def _no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    return spark.createDataFrame([], ddl)
+
+
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = finite_rows(spark, data_dir)
+    if rows.isEmpty():
+        return fe.empty_stats(spark, feature_names(rows.schema))
     rows, state = table_state(spark, data_dir, finite=True)
     return fe.vector_stats(state.transform(rows), "assembled", state.feature_names)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    if finite_rows(spark, data_dir).isEmpty():
+        return _no_rows(spark, "customer_id bigint, extracted_at timestamp, scaled array<double>")
     rows, state = table_state(spark, data_dir, finite=True)
     return as_arrays(state.transform(rows), "scaled").select(KEY, VERSION, "scaled")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    if finite_rows(spark, data_dir).isEmpty():
+        return _no_rows(spark, "component int, ratio double")
     _, state = table_state(spark, data_dir, finite=True)
     return fe.explained_variance(spark, state)
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    if finite_rows(spark, data_dir).isEmpty():
+        return _no_rows(spark, "component int, pos int, feature string, loading double")
     _, state = table_state(spark, data_dir, finite=True)
     return fe.components(spark, state)
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    if finite_rows(spark, data_dir).isEmpty():
+        return _no_rows(spark, "customer_id bigint, extracted_at timestamp, pca array<double>")
     rows, state = table_state(spark, data_dir, finite=True)
     return as_arrays(state.transform(rows), "pca").select(KEY, VERSION, "pca")
 
@@ -134,6 +149,8 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_index_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row categories indexed with the training dictionary; unseen values get its size."""
     s = study(spark, data_dir)
+    if s.test.isEmpty():
+        return _no_rows(spark, "customer_id bigint, column_name string, value string, idx int")
     dictionary = s.features.dictionary
     sizes = dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("size"))
     cats = s.features.categorical
@@ -147,11 +164,17 @@ def category_index_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.scaler_stats(spark, study(spark, data_dir).features)
+    s = study(spark, data_dir)
+    if s.train.isEmpty():
+        return fe.empty_stats(spark, feature_names(s.table.schema))
+    return fe.scaler_stats(spark, s.features)
 
 
 def train_pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.explained_variance(spark, study(spark, data_dir).features)
+    s = study(spark, data_dir)
+    if s.train.isEmpty():
+        return _no_rows(spark, "component int, ratio double")
+    return fe.explained_variance(spark, s.features)
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -210,6 +233,9 @@ def replay_reference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlab.workspace import cut_lineage
 
     clean = cleaning.finite_features(clean_rows(spark, data_dir), label="__none__", exclude=())
+    if clean.isEmpty():
+        from churnlab.plans.study import TrainingDataError
+        raise TrainingDataError("every record has a missing or infinite value; nothing to train on")
     state = fe.fit_features(clean, label="__none__", exclude=(), k=30)
     data = cut_lineage(state.transform(clean).select(
         F.col("features"), F.col(LABEL).cast("double").alias("label")))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,9 @@ class ChurnStudy:
         def build() -> fe.FeatureState:
             if workspace.is_done(self.spark, path):
                 return fe.FeatureState.load(self.spark, path)
+            if self.train.isEmpty():
+                raise TrainingDataError("no usable training rows to fit features on: every record "
+                                        "has a missing value or falls in the test split")
             numeric, cats = feature_columns(self.table.schema, self.label, self.exclude)
             state = fe.fit_features(self.train, self.label, self.exclude, k=self.k,
                                     numeric=numeric, categorical=cats)
@@ -96,6 +100,9 @@ class ChurnStudy:
     def prepared(self) -> DataFrame:
         """(key, split, features vector, label) for every usable customer, written once."""
         def build() -> DataFrame:
+            if self.usable.isEmpty():
+                return self.usable.select(self.key, "split", F.lit(None).cast(VectorUDT()).alias("features"),
+                                          F.col(self.label).cast("int").alias("label"))
             return self.features.transform(self.usable).select(
                 self.key, "split", F.col("features"), F.col(self.label).cast("int").alias("label"))
         return workspace.written_table(self.spark, f"{self.state_dir}/prepared", build)
@@ -119,6 +126,9 @@ class ChurnStudy:
     def predictions(self, kind: str, split: str | None = "test") -> DataFrame:
         """(key, split, label, score, prediction) of one model."""
         rows = self.prepared if split is None else self.prepared.where(F.col("split") == split)
+        if rows.isEmpty():
+            return rows.select(self.key, "split", "label", F.lit(None).cast("double").alias("score"),
+                               F.lit(None).cast("double").alias("prediction"))
         scored = models.predict(self.model(kind), rows, kind)
         return scored.select(self.key, "split", "label", "score", "prediction")
 

@@ -93,3 +93,19 @@ def test_replayed_flow_leaks_the_label(spark, sf001):
 def test_logistic_coefficients(spark, sf001):
     rows = modeling.logistic_coefficients(spark, sf001).collect()
     assert [r["term"] for r in rows] == ["intercept"] + [f"pc{i}" for i in range(1, 31)]
+
+
+def test_tables_without_complete_records(spark, tmp_path):
+    # Made-up extract where one measure is always null, so no record is complete.
+    import os
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "subscriber_extract.parquet")
+    table = spark.read.parquet(src).withColumn("rev_avg", F.lit(None).cast("double"))
+    folder = str(tmp_path / "holey")
+    table.write.parquet(f"{folder}/subscriber_extract.parquet")
+    assert modeling.prepare_features(spark, folder).count() == 0
+    assert modeling.logistic_regression(spark, folder).count() == 0
+    assert modeling.pca_explained_variance(spark, folder).count() == 0
+    stats = modeling.scaler_stats(spark, folder).collect()
+    assert len(stats) == 95 and all(r["mean"] is None for r in stats)
+    with pytest.raises(TrainingDataError):
+        modeling.compare_models(spark, folder)
