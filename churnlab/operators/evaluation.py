@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from churnlab.functions import safe_ratio
 
-# Quantile ranges per group; each range holds about 1/RANGES of a group's distinct scores.
-RANGES = 512
+# Distinct scores one quantile range should hold at most; the number of ranges per
+# group grows with the largest group (between MIN_RANGES and MAX_RANGES).
+POINTS_PER_RANGE = 200_000
+MIN_RANGES, MAX_RANGES = 16, 65_536
 
 
 def clean_scores(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
@@ -99,8 +101,14 @@ def _bucket_of(bounds: Column, score: Column, length: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
 
 
+def range_count(pts: DataFrame) -> int:
+    """Quantile ranges needed so that no range of the largest group exceeds POINTS_PER_RANGE."""
+    largest = pts.groupBy("g").count().agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_RANGES, max(MIN_RANGES, -(-largest // POINTS_PER_RANGE))))
+
+
 def score_points(df: DataFrame, group: str, label: str = "label", score: str = "score",
-                 ranges: int = RANGES) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """One row per (group, distinct score) with counts below it.
 
     Columns: group, score, pos, neg (rows at this score by label), pos_below,
@@ -120,8 +128,9 @@ def label_counts(df: DataFrame, group: str, label: str = "label", score: str = "
 
 
 def points_from_counts(pts: DataFrame, group: str = "g", score: str = "score",
-                       ranges: int = RANGES) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """``score_points`` from pre-aggregated (g, s, pos, neg) rows, one per group and score."""
+    ranges = ranges or range_count(pts)
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = pts.groupBy("g").agg(
         F.percentile_approx("s", fractions, 10 * ranges).alias("bounds"))

@@ -51,12 +51,19 @@ def test_auc_edge_cases(spark):
     assert got["c"]["auc"] == pytest.approx(_brute_auc(usable))
 
 
-def test_auc_many_ranges_matches_brute_force(spark):
+@pytest.mark.parametrize("points_per_range", [7, 200_000])
+def test_auc_many_ranges_matches_brute_force(spark, monkeypatch, points_per_range):
+    monkeypatch.setattr(ev, "POINTS_PER_RANGE", points_per_range)
     import random
     rnd = random.Random(7)
     rows = [("g%d" % (i % 3), rnd.randint(0, 1), float(rnd.randint(0, 300))) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, label int, score double")
     got = {r["g"]: r["auc"] for r in ev.roc_auc(df, "g").collect()}
+    curve = {(r["g"], r["score"]): r for r in ev.score_points(df, "g").collect()}
+    for (g, s), r in curve.items():
+        below = [(l, x) for gg, l, x in rows if gg == g and x < s]
+        assert r["neg_below"] == sum(1 for l, _ in below if l == 0)
+        assert r["pos_below"] == sum(1 for l, _ in below if l == 1)
     for g in ("g0", "g1", "g2"):
         want = _brute_auc([(l, s) for gg, l, s in rows if gg == g])
         assert got[g] == pytest.approx(want, abs=1e-12)

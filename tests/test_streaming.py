@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.operators import evaluation as ev
 from churnlab.plans import profiling, runs
 from churnlab.streaming import runs as run_streams, subscribers as sub_streams
 from tests.conftest import rows_of_spark
@@ -88,4 +87,3 @@ def test_auc_stream_of_empty_source(spark, tmp_path):
     spark.createDataFrame([], run_streams.SCORED).write.parquet(str(empty / "p0"))
     got = run_streams.auc_stream(spark, f"{empty}/*", str(tmp_path / "o"))
     assert got.count() == 0
-    assert ev.RANGES > 1
