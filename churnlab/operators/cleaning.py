@@ -45,19 +45,20 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """Per ``key``, the row with the greatest ``version``.
+def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFrame:
+    """Per ``key`` (a column or a list of columns), the row with the greatest ``version``.
 
     Rows equal in key and version are copies, so which copy wins does not
     matter. This is a hash aggregation with a map-side partial step: each task
     forwards only its latest row per key, so the shuffle carries at most one
     row per key and task.
     """
-    others = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(f"`{c}`") for c in others])
-    return (df.groupBy(F.col(f"`{key}`").alias(key))
+    return (df.groupBy(*[F.col(f"`{k}`").alias(k) for k in keys])
             .agg(F.max_by(packed, F.col(f"`{version}`")).alias("_latest"))
-            .select(key, *[F.col(f"_latest.`{c}`").alias(c) for c in others])
+            .select(*keys, *[F.col(f"_latest.`{c}`").alias(c) for c in others])
             .select(*[F.col(f"`{c}`") for c in df.columns]))
 
 
