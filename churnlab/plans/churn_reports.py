@@ -54,7 +54,7 @@ def account_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("churn_rate", safe_ratio(F.col("n_churned"), F.col("n_customers")))
 
 
-# Reference SQL (DuckDB) over a view named subscriber_extract.
+# Expected results as SQL (DuckDB) over a view named subscriber_extract.
 
 def _usable_predicate() -> str:
     numeric, cats = feature_columns(SUBSCRIBER_SCHEMA, LABEL, ID_COLUMNS)

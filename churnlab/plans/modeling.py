@@ -217,8 +217,8 @@ def score_current_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return study(spark, data_dir).score_all("logistic")
 
 
-def replay_reference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's original order, kept for comparison with the leak-free study.
+def replay_original_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original study's order, kept for comparison with the leak-free study.
 
     Drop incomplete records (and records with an infinite measure, which the
     original data did not have and which would make the covariance matrix
@@ -226,7 +226,7 @@ def replay_reference_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     the label and identifiers inside the vector, split at random
     70/30 with seed 42, train the five models and report the area under the
     ROC curve of ``rawPrediction`` as MLlib's default evaluator computes it
-    (1000 bins), which the notebook printed as 'test accuracy'.
+    (1000 bins), which the original study printed as 'test accuracy'.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from churnlab.operators import models

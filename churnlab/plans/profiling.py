@@ -123,7 +123,7 @@ def upsert_subscriber_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(KEY, VERSION, "snapshot_month", "rev_avg", "equip_days", LABEL)
 
 
-# Reference SQL (DuckDB) over a view named subscriber_extract.
+# Expected results as SQL (DuckDB) over a view named subscriber_extract.
 
 _FIELDS = SUBSCRIBER_SCHEMA.fields
 

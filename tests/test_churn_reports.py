@@ -1,4 +1,4 @@
-"""Churn reports against DuckDB reference SQL."""
+"""Churn reports against DuckDB SQL of the expected result."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_duckdb_sql(spark, job, sql, folder):
     import os
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)

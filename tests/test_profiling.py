@@ -1,4 +1,4 @@
-"""Profiling, cleaning and publishing jobs against DuckDB reference SQL and literal edge cases."""
+"""Profiling, cleaning and publishing jobs against DuckDB SQL of the expected result and literal edge cases."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 

@@ -1,4 +1,4 @@
-"""Model-run evaluation jobs against DuckDB reference SQL and brute force."""
+"""Model-run evaluation jobs against DuckDB SQL of the expected result and brute force."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 
