@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,17 +49,14 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
     """Per ``key`` (a column or a list of columns), the row with the greatest ``version``.
 
     Rows equal in key and version are copies, so which copy wins does not
-    matter. This is a hash aggregation with a map-side partial step: each task
-    forwards only its latest row per key, so the shuffle carries at most one
-    row per key and task.
+    matter. Filtering ``row_number() == 1`` lets Spark plan a partial group
+    limit before the shuffle: each task forwards only its latest row per key,
+    and the keys are fine-grained, so no task holds a large group.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(f"`{c}`") for c in others])
-    return (df.groupBy(*[F.col(f"`{k}`").alias(k) for k in keys])
-            .agg(F.max_by(packed, F.col(f"`{version}`")).alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.`{c}`").alias(c) for c in others])
-            .select(*[F.col(f"`{c}`") for c in df.columns]))
+    order = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(F.col(f"`{version}`").desc())
+    return (df.withColumn("_latest_rank", F.row_number().over(order))
+            .where(F.col("_latest_rank") == 1).drop("_latest_rank"))
 
 
 def usable_rows(df: DataFrame, label: str = LABEL,
