@@ -20,6 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,14 +157,19 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
     state = FeatureState(numeric, categorical, indexers, PipelineModel([assembler]), dictionary, joined)
     if not scale:
         return state
-    assembled = state.transform(train)
-    scaler = StandardScaler(withMean=True, withStd=True, inputCol="assembled",
-                            outputCol="scaled").fit(assembled)
-    stages = state.pipeline.stages + [scaler]
-    if k:
-        scaled = scaler.transform(assembled)
-        pca = PCA(k=min(k, len(names)), inputCol="scaled", outputCol="pca").fit(scaled)
-        stages.append(pca)
+    # The scaler makes one pass and PCA several over the assembled vectors; keep
+    # them (only that column) so the passes do not redo scan, indexing and assembly.
+    assembled = state.transform(train).select("assembled").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaler = StandardScaler(withMean=True, withStd=True, inputCol="assembled",
+                                outputCol="scaled").fit(assembled)
+        stages = state.pipeline.stages + [scaler]
+        if k:
+            scaled = scaler.transform(assembled)
+            pca = PCA(k=min(k, len(names)), inputCol="scaled", outputCol="pca").fit(scaled)
+            stages.append(pca)
+    finally:
+        assembled.unpersist()
     state.pipeline = PipelineModel(stages)
     return state
 
