@@ -130,17 +130,21 @@ def approx_category_cardinality(df: DataFrame, columns: list[str] | None = None,
                                 rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct values per categorical column.
 
-    Each task keeps a fixed-size sketch per column, so the cost does not grow
-    with the number of distinct values. ``rsd`` is the relative standard error;
-    0.02 keeps estimates well inside 10% of the exact count.
+    The columns are unpivoted to (column_name, value) pairs and each column
+    group keeps one fixed-size sketch, so the cost does not grow with the
+    number of distinct values and the aggregation buffer stays small. ``rsd``
+    is the relative standard error; 0.02 keeps estimates well inside 10% of
+    the exact count.
     """
     columns = columns or categorical_columns(df.schema)
-    wide = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}")
-                    for i, c in enumerate(columns)])
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        F.col(f"d{i}").cast("double").alias("n_distinct_estimate"))
-               for i, c in enumerate(columns)]
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in columns]))
+        .alias("p")).select("p.*")
+    est = pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("n_distinct_estimate"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(est, "column_name", "left").select(
+        "column_name", F.coalesce("n_distinct_estimate", F.lit(0.0)).alias("n_distinct_estimate"))
 
 
 def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
