@@ -18,8 +18,8 @@ from churnlab.functions import safe_ratio
 from churnlab.operators import cleaning
 from churnlab.plans.modeling import study
 from churnlab.plans.profiling import extract
-from churnlab.schema import (ID_COLUMNS, KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns,
-                             feature_columns, is_float)
+from churnlab.plans.sql_fragments import LATEST, usable_predicate
+from churnlab.schema import KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns
 
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,23 +56,8 @@ def account_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Expected results as SQL (DuckDB) over a view named subscriber_extract.
 
-def _usable_predicate() -> str:
-    numeric, cats = feature_columns(SUBSCRIBER_SCHEMA, LABEL, ID_COLUMNS)
-    parts = [f'"{LABEL}" IS NOT NULL']
-    for name in numeric:
-        field = SUBSCRIBER_SCHEMA[name]
-        parts.append(f'isfinite("{name}")' if is_float(field) else f'"{name}" IS NOT NULL')
-    parts += [f'"{c}" IS NOT NULL' for c in cats]
-    return " AND ".join(parts)
-
-
-_LATEST = """
-SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC) AS rn
-               FROM subscriber_extract) WHERE rn = 1
-"""
-
 CHURN_RATE_BY_CATEGORY_SQL = f"""
-WITH u AS (SELECT * FROM ({_LATEST}) WHERE {_usable_predicate()}),
+WITH u AS (SELECT * FROM ({LATEST}) WHERE {usable_predicate()}),
 p AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, \"{c}\" AS value, churn FROM u"
                           for c in categorical_columns(SUBSCRIBER_SCHEMA))})
 SELECT column_name, value, count(*) AS n, count(*) FILTER (WHERE churn = 1) AS n_churned,
@@ -94,5 +79,5 @@ FROM l GROUP BY snapshot_month
 ACCOUNT_CHURN_SUMMARY_SQL = f"""
 SELECT account_id, count(*) AS n_customers, count(*) FILTER (WHERE churn = 1) AS n_churned,
        CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_rate
-FROM ({_LATEST}) WHERE churn IS NOT NULL GROUP BY account_id
+FROM ({LATEST}) WHERE churn IS NOT NULL GROUP BY account_id
 """

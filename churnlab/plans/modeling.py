@@ -19,7 +19,9 @@ from churnlab.operators import cleaning, features as fe
 from churnlab.operators.splitting import keyed_split, random_split, split_counts as count_parts
 from churnlab.plans.profiling import EXTRACT, extract
 from churnlab.plans.study import STATE_FORMAT, ChurnStudy, as_arrays
-from churnlab.schema import KEY, LABEL, VERSION, categorical_columns, feature_names, index_column
+from churnlab.plans.sql_fragments import BUCKET, SPLIT, USABLE, category_pairs
+from churnlab.schema import (KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns, feature_names,
+                             index_column)
 from churnlab.sources.tables import table_path
 
 
@@ -249,3 +251,32 @@ def replay_original_flow(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((kind, n_train, n_test, float(auc), float(1.0 - auc)))
     return spark.createDataFrame(
         rows, "model string, n_train bigint, n_test bigint, auc double, test_error double")
+
+
+# Expected results as SQL (DuckDB) over a view named subscriber_extract.
+
+_CLEAN = "SELECT * FROM subscriber_extract WHERE " + " AND ".join(
+    f'NOT ("{f.name}" IS NULL' + (f' OR isnan("{f.name}"))' if f.dataType.simpleString() == "double" else ")")
+    for f in SUBSCRIBER_SCHEMA.fields)
+
+CATEGORY_DICTIONARY_SQL = f"""
+WITH c AS (SELECT column_name, value, count(*) AS n FROM ({category_pairs(_CLEAN)}) GROUP BY ALL)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS INTEGER) AS idx, n
+FROM c
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT customer_id, {BUCKET} AS bucket, {SPLIT} AS split
+FROM (SELECT DISTINCT customer_id FROM subscriber_extract)
+"""
+
+SPLIT_COUNTS_SQL = f"""
+SELECT s.split, count(u.customer_id) AS n
+FROM (VALUES ('train'), ('test')) s(split) LEFT JOIN ({USABLE}) u USING (split)
+GROUP BY s.split
+"""
+
+SPLIT_CLASS_DISTRIBUTION_SQL = f"""
+SELECT split, churn AS label, count(*) AS n FROM ({USABLE}) GROUP BY split, churn
+"""
