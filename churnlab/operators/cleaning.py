@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.functions import is_usable_value
-from churnlab.schema import (ID_COLUMNS, LABEL, feature_columns, is_float, is_numeric)
+from churnlab.schema import ID_COLUMNS, LABEL, feature_columns, is_float
 
 
 def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -125,17 +125,3 @@ def impute(df: DataFrame, label: str = LABEL,
         else:
             out.append(c)
     return df.select(*out)
-
-
-def count_stages(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """(stage, n_rows, n_columns) for named DataFrames, e.g. raw and cleaned."""
-    parts = [d.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(name).alias("stage"), "n_rows", F.lit(len(d.columns)).cast("int").alias("n_columns"))
-        for name, d in stages]
-    return reduce(DataFrame.unionByName, parts)
-
-
-__all__ = [
-    "drop_missing", "finite_features", "deduplicate", "latest_per_key", "usable_rows",
-    "value_counts", "column_modes", "impute", "count_stages", "is_numeric",
-]
