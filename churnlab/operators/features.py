@@ -44,13 +44,18 @@ def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def index_with_dictionary(df: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
-    """Append ``<column>Index`` by joining with the dictionary; unseen values get its size."""
+    """Append ``<column>Index`` by joining with the dictionary; unseen values get its size.
+
+    Used for dictionaries too large to ship inside an indexer model. The join
+    is planned at run time (broadcast only when measured small, otherwise a
+    shuffle join with skewed partitions split by adaptive execution).
+    """
     d = dictionary.where(F.col("column_name") == column)
-    size = d.agg(F.count(F.lit(1)).alias("_size"))
+    size = d.count()
     lookup = d.select(F.col("value").alias("_v"), F.col("idx").alias("_i"))
-    out = (df.join(lookup, df[f"`{column}`"] == lookup["_v"], "left").crossJoin(F.broadcast(size))
-           .withColumn(index_column(column), F.coalesce("_i", "_size").cast("double")))
-    return out.drop("_v", "_i", "_size")
+    out = (df.join(lookup, df[f"`{column}`"] == lookup["_v"], "left")
+           .withColumn(index_column(column), F.coalesce(F.col("_i"), F.lit(size)).cast("double")))
+    return out.drop("_v", "_i")
 
 
 @dataclass

@@ -146,17 +146,16 @@ class ChurnStudy:
         path = predictions_path or f"{self.state_dir}/predictions/run-{workspace.fresh_name('p')}"
         union.write.mode("overwrite").parquet(path)
         preds = self.spark.read.parquet(path)
-        sizes = self.usable.groupBy("split").count()
-        n_train = F.first(F.when(F.col("split") == "train", F.col("count")), ignorenulls=True)
-        n_test = F.first(F.when(F.col("split") == "test", F.col("count")), ignorenulls=True)
-        sizes = sizes.agg(n_train.alias("n_train"), n_test.alias("n_test"))
+        sizes = self.usable.agg(
+            F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
+            F.count(F.when(F.col("split") == "test", 1)).alias("n_test")).first()
         summary = ev.summarize(preds, "model")
         counts = ev.binary_counts_from_summary(summary, "model")
         auc = ev.auc_from_summary(summary, "model").select("model", "auc")
         order = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("model"))
-        return (counts.join(auc, "model").crossJoin(sizes)
-                .select("model", F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
-                        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"), "auc",
+        return (counts.join(auc, "model")
+                .select("model", F.lit(sizes["n_train"]).cast("bigint").alias("n_train"),
+                        F.lit(sizes["n_test"]).cast("bigint").alias("n_test"), "auc",
                         ((F.col("tn") + F.col("tp")) / F.col("n")).alias("accuracy"),
                         "tn", "fp", "fn", "tp")
                 .orderBy(order))
