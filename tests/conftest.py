@@ -26,7 +26,8 @@ def data_root() -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="churnlab-test-")
     session = local_session(cores=8, shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": checkpoints})
+                            extra={"spark.checkpoint.dir": checkpoints,
+                                   "spark.sql.warehouse.dir": f"{checkpoints}/warehouse"})
     yield session
     session.stop()
 
