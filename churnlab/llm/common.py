@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import churnlab
 from churnlab import workspace
 from churnlab.sources.tables import read_named
 
@@ -37,3 +43,25 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     path = workspace.fresh_dir(spark, job)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Gives this package to the workers, once per application, for functions that run there."""
+    sc = spark.sparkContext
+    if sc.applicationId not in _SHIPPED:
+        root = Path(churnlab.__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="churnlab-code-")) / "churnlab.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for file in sorted(root.rglob("*.py")):
+                out.write(file, file.relative_to(root.parent))
+        sc.addPyFile(str(archive))
+        _SHIPPED.add(sc.applicationId)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` for a function of this package."""
+    ship_code(df.sparkSession)
+    return df.mapInArrow(function, schema)
