@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Text handled at once; arrays of several times this size are held meanwhile.
 SLICE_BYTES = 4 << 20
@@ -62,3 +63,29 @@ def words_in(texts: pa.Array) -> Words:
     offsets = np.append(np.cumsum(letter)[starts] - 1, len(packed)).astype(np.int64)
     coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]).dictionary_encode()
     return Words(coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist(), np.searchsorted(starts, ends))
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes from numbers that may lie close together."""
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every run of ``size`` words within a text, and where each text's runs end.
+
+    A text with fewer words has one run of all its words; one without words has none.
+    """
+    spelled = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64, len(words.distinct))
+    h, counts = spelled[words.codes] if len(words.codes) else np.zeros(0, np.uint64), np.diff(words.ends)
+    runs = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+    ends = np.concatenate([[0], np.cumsum(runs)])
+    starts = np.repeat(words.ends[:-1] - ends[:-1], runs) + np.arange(ends[-1])
+    last = np.repeat(words.ends[1:], runs)
+    out = np.zeros(len(starts), np.uint64)
+    padded = np.append(h, np.uint64(0))
+    for k in range(size):
+        at = starts + k
+        out = mixed(out + np.where(at < last, padded[np.minimum(at, len(h))], np.uint64(0)) + np.uint64(1))
+    return out, ends
