@@ -37,6 +37,20 @@ class Powers:
         return cls.up[:n], cls.down[:n]
 
 
+def smallest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` neighbours the index of the smallest, the leftmost of equal ones."""
+    found = [np.zeros(0, np.int64)]
+    for s in range(0, len(hashes) - width + 1, PART):
+        part = hashes[s:s + PART + width - 1]
+        low, span = part & ~_PLACE | np.arange(len(part), dtype=np.uint64), 1  # the place in the low bits
+        while 2 * span <= width:
+            low = np.minimum(low[:-span], low[span:])
+            span *= 2
+        low = np.minimum(low[:len(low) - (width - span)], low[width - span:])
+        found.append((low & _PLACE).astype(np.int64) + s)
+    return np.concatenate(found)
+
+
 def segments(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays (text, start, windows, anchor hash, content hash) of the segments of texts ends[i]:ends[i + 1] in ``data``.
 
@@ -59,14 +73,7 @@ def _segments(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple
     up, down = Powers.to(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * down[:-1])])
     grams = mixed((total[K:] - total[:-K]) * up[:len(data) - K + 1])
-    # the smallest hash in each window, its place in the low bits: the leftmost of equal ones
-    low = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64)
-    wide, span = length - K + 1, 1
-    while 2 * span <= wide:
-        low = np.minimum(low[:-span], low[span:])
-        span *= 2
-    low = np.minimum(low[:len(low) - (wide - span)], low[wide - span:])
-    anchor = (low & _PLACE).astype(np.int64)
+    anchor = smallest_in_windows(grams, length - K + 1)
     fits = np.zeros(len(data) + 1, np.int64)
     long_ = np.flatnonzero(np.diff(ends) >= length)
     np.add.at(fits, ends[long_], 1)
