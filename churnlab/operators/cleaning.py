@@ -84,12 +84,8 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def column_modes(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, mode): most frequent non-null value, ties to the smallest code point."""
-    counts = value_counts(df, columns)
-    # Largest n first, then smallest value: max of (n, -value) is not expressible for
-    # strings, so take max n per column and the smallest value having it.
-    best = counts.groupBy("column_name").agg(F.max("n").alias("n"))
-    return (counts.join(best, ["column_name", "n"])
-            .groupBy("column_name").agg(F.min("value").alias("mode")))
+    best = F.min(F.struct((-F.col("n")).alias("n"), "value"))
+    return value_counts(df, columns).groupBy("column_name").agg(best.alias("best")).select("column_name", F.col("best.value").alias("mode"))
 
 
 def impute(df: DataFrame, label: str = LABEL,

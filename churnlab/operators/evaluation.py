@@ -19,14 +19,10 @@ from pyspark.sql import functions as F
 from churnlab.functions import safe_ratio
 
 # Distinct scores one quantile range should hold at most; the number of ranges per
-# group grows with the largest group (between MIN_RANGES and MAX_RANGES).
+# group grows with the largest group.
 POINTS_PER_RANGE = 200_000
-MIN_RANGES, MAX_RANGES = 16, 65_536
-
-
-def clean_scores(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Rows usable for ranking: label and score present, score not NaN."""
-    return df.where(F.col(label).isNotNull() & F.col(score).isNotNull() & ~F.isnan(F.col(score)))
+# Sums of pair counts exceed 64 bits once a class has a few billion rows.
+EXACT = "decimal(38,0)"
 
 
 def summarize(df: DataFrame, group: str, label: str = "label", score: str = "score",
@@ -80,12 +76,6 @@ def binary_counts_from_summary(summary: DataFrame, group: str) -> DataFrame:
         cell(1, 0).alias("fn"), cell(1, 1).alias("tp"))
 
 
-def confusion_from_summary(summary: DataFrame, group: str) -> DataFrame:
-    counts = (summary.where(F.col("l").isNotNull()).groupBy("g", "l", "p")
-              .agg(F.sum("n").alias("n")))
-    return confusion_from_counts(counts, group)
-
-
 def _bucket_of(bounds: Column, score: Column, length: int) -> Column:
     """Number of bounds strictly below ``score`` by binary search over a sorted array."""
     steps = max(1, length.bit_length())
@@ -104,7 +94,7 @@ def _bucket_of(bounds: Column, score: Column, length: int) -> Column:
 def range_count(pts: DataFrame) -> int:
     """Quantile ranges needed so that no range of the largest group exceeds POINTS_PER_RANGE."""
     largest = pts.groupBy("g").count().agg(F.max("count")).first()[0] or 0
-    return int(min(MAX_RANGES, max(MIN_RANGES, -(-largest // POINTS_PER_RANGE))))
+    return 16 + largest // POINTS_PER_RANGE
 
 
 def score_points(df: DataFrame, group: str, label: str = "label", score: str = "score",
@@ -114,7 +104,7 @@ def score_points(df: DataFrame, group: str, label: str = "label", score: str = "
     Columns: group, score, pos, neg (rows at this score by label), pos_below,
     neg_below (rows of the group scoring strictly lower), n_below (distinct
     scores strictly lower), and the group totals n_pos, n_neg, n_points.
-    Input rows must already be deduplicated and cleaned (see ``clean_scores``).
+    Input rows must already be deduplicated and cleaned.
     """
     pts = label_counts(df, group, label, score)
     return points_from_counts(pts, group, score, ranges)
@@ -178,7 +168,8 @@ def roc_auc(df: DataFrame, group: str, label: str = "label", score: str = "score
 def auc_from_counts(counts: DataFrame, groups: DataFrame, group: str) -> DataFrame:
     """(group, n_pos, n_neg, auc) from (g, s, pos, neg) counts; ``groups`` lists every group to report."""
     pts = points_from_counts(counts, group)
-    twice_u = F.sum(F.col("pos") * (F.col("neg_below") * 2 + F.col("neg")))
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    twice_u = F.sum((wide("pos") * (wide("neg_below") + wide("neg_below") + wide("neg")).cast("decimal(19,0)")).cast(EXACT))
     agg = pts.groupBy(group).agg(F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
                                  twice_u.alias("twice_u"))
     return (groups.join(agg, group, "left")
@@ -187,7 +178,7 @@ def auc_from_counts(counts: DataFrame, groups: DataFrame, group: str) -> DataFra
                     F.coalesce("n_neg", F.lit(0)).cast("bigint").alias("n_neg"),
                     F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                            F.col("twice_u").cast("double")
-                           / (F.col("n_pos") * F.col("n_neg") * 2).cast("double")).alias("auc")))
+                           / (wide("n_pos") * wide("n_neg") * 2).cast("double")).alias("auc")))
 
 
 def roc_curve(df: DataFrame, group: str, label: str = "label", score: str = "score") -> DataFrame:
@@ -210,7 +201,7 @@ def binned_roc_auc(df: DataFrame, group: str, label: str = "label", score: str =
     """
     pts = points_from_counts(summary_points(summarize(df, group, label, score, None)), group, score)
     pts = pts.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    size = F.greatest(F.floor(F.col("n_points") / F.lit(num_bins)), F.lit(1))
+    size = F.ceil(F.col("n_points") / F.lit(num_bins))
     rank_desc = F.col("n_points") - F.col("n_below") - 1
     chunks = (pts.withColumn("chunk", F.floor(rank_desc / size))
               .groupBy(group, "chunk")
@@ -241,19 +232,6 @@ def accuracy(df: DataFrame, group: str, label: str = "label",
     return agg.select(group, "n", safe_ratio(F.col("correct"), F.col("n")).alias("accuracy"))
 
 
-def binary_counts(df: DataFrame, group: str, label: str = "label",
-                  prediction: str = "prediction") -> DataFrame:
-    """(group, n, tn, fp, fn, tp) over rows with a label; class 1 is positive."""
-    rows = df.where(F.col(label).isNotNull())
-    lab, pred = F.col(label), F.col(prediction)
-    return rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when((lab == 0) & (pred == 0), 1)).alias("tn"),
-        F.count(F.when((lab == 0) & (pred == 1), 1)).alias("fp"),
-        F.count(F.when((lab == 1) & (pred == 0), 1)).alias("fn"),
-        F.count(F.when((lab == 1) & (pred == 1), 1)).alias("tp"))
-
-
 def confusion_matrix(df: DataFrame, group: str, label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """(group, label, prediction, n) over the sorted union of observed classes, zeros included.

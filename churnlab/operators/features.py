@@ -1,75 +1,60 @@
 """Feature preparation: category dictionaries, indexing, assembly, scaling, PCA.
 
-The fitted state is a small set of standard MLlib models (a string indexer
-built from our own dictionary, an assembler, a scaler, a PCA) kept in a
-``PipelineModel`` so it can be saved and reused for scoring. Fitting costs one
-grouped count for all dictionaries, one aggregation for the scaler and one for
-the covariance matrix; the transform itself is a narrow projection.
+The fitted state is a dictionary table and a ``PipelineModel`` of standard MLlib
+stages (an assembler, a scaler, a PCA), saved and reused for scoring. Fitting
+costs one grouped count for all dictionaries, one aggregation for the scaler and
+one for the covariance matrix.
 
 Dictionaries number values by descending count, ties by ascending code point
-(Spark's string order). They are computed as DataFrames; a column's labels go
-into the indexer (and so to every task) only when its dictionary is below a
-size limit; larger dictionaries are applied with a join instead.
+(Spark's string order). They stay tables: a column is indexed by joining its
+part of the dictionary, which Spark broadcasts when the stored part is small.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import PCA, PCAModel, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlab import workspace
 from churnlab.operators.cleaning import value_counts
 from churnlab.schema import ID_COLUMNS, LABEL, feature_columns, index_column
 
-# Largest dictionary (entries in one column) shipped inside the indexer model.
-MAX_EMBEDDED_LABELS = 200_000
+DICTIONARY = "column_name string, value string, idx int, n bigint"
 
 
 def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, idx, n): values by descending count, ties by code point.
 
-    The ranking window runs per column over that column's distinct values, not
-    over the rows.
+    Counts are sorted as one distributed sort over all columns. A value's index
+    is its place within its partition plus what earlier partitions hold of its
+    column, so no task ranks a whole dictionary.
     """
-    counts = value_counts(df, columns)
-    order = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    return counts.select("column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("idx"),
-                         "n")
-
-
-def index_with_dictionary(df: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
-    """Append ``<column>Index`` by joining with the dictionary; unseen values get its size.
-
-    Used for dictionaries too large to ship inside an indexer model. The join
-    is planned at run time (broadcast only when measured small, otherwise a
-    shuffle join with skewed partitions split by adaptive execution).
-    """
-    d = dictionary.where(F.col("column_name") == column)
-    size = d.count()
-    lookup = d.select(F.col("value").alias("_v"), F.col("idx").alias("_i"))
-    out = (df.join(lookup, df[f"`{column}`"] == lookup["_v"], "left")
-           .withColumn(index_column(column), F.coalesce(F.col("_i"), F.lit(size)).cast("double")))
-    return out.drop("_v", "_i")
+    counts = value_counts(df, columns).orderBy("column_name", F.desc("n"), "value")
+    placed = workspace.cut_lineage(counts.withColumn("place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("part", F.shiftright("place", 33))
+    parts = placed.groupBy("column_name", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("column_name").orderBy("part")) - F.col("size")
+    parts = parts.select("column_name", "part", (before - F.col("first")).alias("shift"))
+    return placed.join(parts, ["column_name", "part"]).select(
+        "column_name", "value", (F.col("place") + F.col("shift")).cast("int").alias("idx"), "n")
 
 
 @dataclass
 class FeatureState:
-    """Fitted feature preparation: dictionaries (and indexers built from them), assembler,
-    scaler and PCA. Only the dictionary table and the assembler/scaler/PCA pipeline are
-    saved; indexers are rebuilt from the dictionary on load."""
+    """Fitted feature preparation: the stored dictionary table, assembler, scaler and PCA."""
 
     numeric: list[str]
     categorical: list[str]
-    indexers: list[StringIndexerModel]
     pipeline: PipelineModel
     dictionary: DataFrame
-    joined: list[str] = field(default_factory=list)
     output: str = "features"
 
     @property
@@ -82,11 +67,18 @@ class FeatureState:
                 return s
         return None
 
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """Values per categorical column."""
+        counts = self.dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+        return {r["column_name"]: r["n"] for r in counts}
+
     def index(self, df: DataFrame) -> DataFrame:
-        for c in self.joined:
-            df = index_with_dictionary(df, self.dictionary, c)
-        for s in self.indexers:
-            df = s.transform(df)
+        """Append ``<column>Index`` for every categorical column; a value not in the dictionary, null too, gets its size."""
+        for c in self.categorical:
+            entry = self.dictionary.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("idx").alias("_idx"))
+            index = F.coalesce("_idx", F.lit(self.sizes.get(c, 0))).cast("double")
+            df = df.join(entry, F.col(f"`{c}`") == F.col("_value"), "left").withColumn(index_column(c), index).drop("_value", "_idx")
         return df
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -98,68 +90,48 @@ class FeatureState:
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+        store_dictionary(self.dictionary, f"{path}/dictionary")
         meta = self.dictionary.sparkSession.createDataFrame(
             [(",".join(self.numeric), ",".join(self.categorical))],
             "numeric string, categorical string")
         meta.coalesce(1).write.mode("overwrite").json(f"{path}/columns")
 
     @staticmethod
-    def load(spark: SparkSession, path: str, handle_invalid: str = "keep") -> "FeatureState":
+    def load(spark: SparkSession, path: str) -> "FeatureState":
         meta = spark.read.json(f"{path}/columns").first()
-        categorical = _names(meta["categorical"])
-        dictionary = spark.read.parquet(f"{path}/dictionary")
-        indexers, joined = build_indexer(dictionary, categorical, handle_invalid)
-        return FeatureState(_names(meta["numeric"]), categorical, indexers,
-                            PipelineModel.load(f"{path}/pipeline"), dictionary, joined)
+        return FeatureState(_names(meta["numeric"]), _names(meta["categorical"]), PipelineModel.load(f"{path}/pipeline"),
+                            spark.read.schema(DICTIONARY).parquet(f"{path}/dictionary"))
 
 
-def _names(text: str | None) -> list[str]:
-    return [x for x in (text or "").split(",") if x]
+def store_dictionary(dictionary: DataFrame, path: str) -> DataFrame:
+    """The dictionary written with a folder per column, so each join knows the size of its own part."""
+    dictionary.repartition("column_name").write.mode("overwrite").partitionBy("column_name").parquet(path)
+    return dictionary.sparkSession.read.schema(DICTIONARY).parquet(path)
 
 
-def build_indexer(dictionary: DataFrame, columns: list[str], handle_invalid: str = "keep",
-                  max_labels: int = MAX_EMBEDDED_LABELS) -> tuple[list[StringIndexerModel], list[str]]:
-    """Indexers for columns with small dictionaries, and the columns left for joins.
-
-    Only the per-column sizes are collected first; labels are collected only
-    for columns whose size is below ``max_labels``. Each column gets its own
-    single-column model, so its unseen-value index is its own dictionary size.
-    """
-    sizes = {r["column_name"]: r["n"] for r in
-             dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [c for c in columns if sizes.get(c, 0) <= max_labels]
-    joined = [c for c in columns if c not in small]
-    if not small:
-        return [], joined
-    labels = {c: [] for c in small}
-    rows = (dictionary.where(F.col("column_name").isin(small))
-            .select("column_name", "value", "idx").collect())
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
-        labels[r["column_name"]].append(r["value"])
-    models = [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=index_column(c),
-                                             handleInvalid=handle_invalid) for c in small]
-    return models, joined
+def _names(text: str | None) -> list[str]:
+    return [x for x in (text or "").split(",") if x]
 
 
 def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...] = ID_COLUMNS,
-                 k: int | None = 30, handle_invalid: str = "keep", scale: bool = True,
+                 k: int | None = 30, scale: bool = True,
                  numeric: list[str] | None = None, categorical: list[str] | None = None) -> FeatureState:
     """Fit dictionaries, and unless ``scale`` is off the scaler and (if ``k``) PCA, on ``train`` only.
 
-    The label and identifiers never enter the vector. ``k`` is capped at the
-    vector width. Unseen categories at transform time get the index equal to
-    the dictionary size (``handle_invalid="keep"``).
+    The label and identifiers never enter the vector. Unseen categories at
+    transform time get the index equal to the dictionary size.
     """
     if numeric is None or categorical is None:
         numeric, categorical = feature_columns(train.schema, label, exclude)
-    dictionary = category_dictionary(train, categorical) if categorical else \
-        train.sparkSession.createDataFrame([], "column_name string, value string, idx int, n bigint")
-    dictionary = _materialize(dictionary)
-    indexers, joined = build_indexer(dictionary, categorical, handle_invalid)
     names = numeric + [index_column(c) for c in categorical]
+    if scale and k and k > len(names):
+        raise ValueError(f"{k} components asked for, but the feature vector has {len(names)} positions")
+    spark = train.sparkSession
+    dictionary = spark.createDataFrame([], DICTIONARY)
+    if categorical:
+        dictionary = store_dictionary(category_dictionary(train, categorical), workspace.fresh_dir(spark, "category_dictionary"))
     assembler = VectorAssembler(inputCols=names, outputCol="assembled", handleInvalid="error")
-    state = FeatureState(numeric, categorical, indexers, PipelineModel([assembler]), dictionary, joined)
+    state = FeatureState(numeric, categorical, PipelineModel([assembler]), dictionary)
     if not scale:
         return state
     # The scaler makes one pass and PCA several over the assembled vectors; keep
@@ -171,7 +143,7 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
         stages = state.pipeline.stages + [scaler]
         if k:
             scaled = scaler.transform(assembled)
-            pca = PCA(k=min(k, len(names)), inputCol="scaled", outputCol="pca").fit(scaled)
+            pca = PCA(k=k, inputCol="scaled", outputCol="pca").fit(scaled)
             stages.append(pca)
     finally:
         assembled.unpersist()
@@ -179,12 +151,6 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
     return state
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write a small fitted table to the checkpoint folder so later stages read it once."""
-    from churnlab.workspace import cut_lineage
-    return cut_lineage(df)
-
-
 def vector_stats(df: DataFrame, column: str, names: list[str]) -> DataFrame:
     """(pos, feature, mean, std) of a vector column; std is the sample deviation, null below 2 rows."""
     s = df.select(Summarizer.metrics("count", "mean", "std").summary(F.col(column)).alias("s"))

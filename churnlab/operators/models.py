@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,10 +51,14 @@ def score_column(kind: str):
     return vector_to_array(F.col("probability"))[1]
 
 
+#: Columns of the models' own outputs: a value per class.
+OUTPUTS = ("rawPrediction", "probability")
+
+
 def predict(model, df: DataFrame, kind: str) -> DataFrame:
-    """Append ``score`` and ``prediction`` (0.0/1.0) to ``df``; other model outputs are dropped."""
+    """Append ``rawPrediction``, ``probability`` (null for the SVM), ``score`` and ``prediction`` (0.0/1.0) to ``df``."""
     out = model.transform(df).withColumn("score", score_column(kind))
-    return out.drop("rawPrediction", "probability")
+    return out if "probability" in out.columns else out.withColumn("probability", F.lit(None).cast(VectorUDT()))
 
 
 def load_model(kind: str, path: str):

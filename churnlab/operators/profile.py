@@ -7,7 +7,7 @@ columns come out of a single scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,33 +86,25 @@ def missing_summary(df: DataFrame) -> DataFrame:
 def profile_report(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Types, shape, class balance and missing values in one long report.
 
-    Rows: (section, item, n, pct, detail). Class counts, row count and all
-    missing counts come from a single grouped scan by label; the three sections
-    derived from it share that one shuffle.
+    Rows: (section, item, n, pct, detail). One scan counts rows and missing
+    values per label; those few rows are turned into items and summed.
     """
     by_label = df.groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n"), *_missing_aggs(df.schema))
-    totals = by_label.agg(F.sum("n").alias("n_rows"),
-                          *[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(df.columns))])
-    types = schema_report(spark, df).select(
-        F.lit("type").alias("section"), F.col("column_name").alias("item"),
-        F.col("position").cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct"),
-        F.col("data_type").alias("detail"))
-    shape = totals.select(F.explode(F.array(
-        F.struct(F.lit("rows").alias("item"), F.col("n_rows").cast("bigint").alias("n")),
-        F.struct(F.lit("columns").alias("item"), F.lit(len(df.columns)).cast("bigint").alias("n")),
-    )).alias("e")).select(F.lit("shape").alias("section"), "e.item", "e.n",
-                          F.lit(None).cast("double").alias("pct"), F.lit(None).cast("string").alias("detail"))
-    classes = by_label.where(F.col("label").isNotNull()).select(
-        F.lit("class").alias("section"), F.col("label").cast("string").alias("item"),
-        F.col("n").cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct"),
-        F.lit(None).cast("string").alias("detail"))
-    counts = _to_long(totals, df.schema, ["n_rows"])
-    missing = _report_from_counts(counts).select(
-        F.lit("missing").alias("section"), F.col("column_name").alias("item"),
-        F.col("n_missing").cast("bigint").alias("n"), F.col("pct_missing").alias("pct"),
-        F.lit(None).cast("string").alias("detail"))
-    return types.unionByName(shape).unionByName(classes).unionByName(missing)
+
+    def entry(section: str, item: Column, n: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"), n.cast("bigint").alias("n"), F.col("n").alias("rows"))
+
+    entries = [entry("shape", F.lit("rows"), F.col("n")), entry("class", F.col("label"), F.col("n")),
+               *[entry("missing", F.lit(f.name), F.col(f"m{i}")) for i, f in enumerate(df.schema.fields)]]
+    sums = (by_label.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("item IS NOT NULL")
+            .groupBy("section", "item").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
+            .where("section <> 'missing' OR n > 0"))
+    pct = F.when(F.col("section") == "missing", round_half_even(safe_ratio(F.col("n") * F.lit(100), F.col("rows")), 1))
+    counted = sums.select("section", "item", "n", pct.alias("pct"), F.lit(None).cast("string").alias("detail"))
+    fixed = [("type", f.name, i + 1, None, spark_type_name(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    fixed.append(("shape", "columns", len(df.columns), None, None))
+    return spark.createDataFrame(fixed, counted.schema).unionByName(counted)
 
 
 def category_cardinality(df: DataFrame, columns: list[str] | None = None,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions import md5_bucket, split_of_bucket
@@ -19,15 +19,6 @@ def keyed_split(df: DataFrame, key: str, train_fraction: float = 0.7, seed: int
         "split", split_of_bucket(F.col("bucket"), train_fraction))
 
 
-def random_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 42) -> list[DataFrame]:
-    """Spark's per-partition Bernoulli split; membership depends on partitioning."""
-    return df.randomSplit(list(weights), seed)
-
-
-def split_counts(parts: list[tuple[str, DataFrame]]) -> DataFrame:
-    """(split, n) for named parts, each side counted by its own aggregation."""
-    out = None
-    for name, part in parts:
-        one = part.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("split"), "n")
-        out = one if out is None else out.unionByName(one)
-    return out
+def random_side(train_fraction: float = 0.7, seed: int = 42) -> Column:
+    """'train' or 'test' at random for each row; membership depends on partitioning."""
+    return F.when(F.rand(seed) < train_fraction, "train").otherwise("test")

@@ -48,7 +48,7 @@ def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """(account_id, n_customers, n_churned, churn_rate) over each customer's latest labelled record."""
     df = extract(spark, data_dir).select(KEY, "account_id", VERSION, LABEL)
-    latest = cleaning.latest_per_key(df, KEY, VERSION).where(F.col(LABEL).isNotNull())
+    latest = cleaning.latest_per_key(df.where(F.col(LABEL).isNotNull()), KEY, VERSION)
     agg = latest.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_customers"), F.count(F.when(F.col(LABEL) == 1, 1)).alias("n_churned"))
     return agg.withColumn("churn_rate", safe_ratio(F.col("n_churned"), F.col("n_customers")))
@@ -79,5 +79,5 @@ FROM l GROUP BY snapshot_month
 ACCOUNT_CHURN_SUMMARY_SQL = f"""
 SELECT account_id, count(*) AS n_customers, count(*) FILTER (WHERE churn = 1) AS n_churned,
        CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_rate
-FROM ({LATEST}) WHERE churn IS NOT NULL GROUP BY account_id
+FROM ({LATEST.replace("FROM subscriber_extract", "FROM subscriber_extract WHERE churn IS NOT NULL")}) GROUP BY account_id
 """

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from churnlab import workspace
 from churnlab.operators import cleaning, features as fe
-from churnlab.operators.splitting import keyed_split, random_split, split_counts as count_parts
+from churnlab.operators.splitting import keyed_split, random_side
 from churnlab.plans.profiling import EXTRACT, extract
 from churnlab.plans.study import STATE_FORMAT, ChurnStudy, as_arrays
 from churnlab.plans.sql_fragments import BUCKET, SPLIT, USABLE, category_pairs
 from churnlab.schema import (KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns, feature_names,
-                             index_column)
+                             index_column, numeric_measures)
 from churnlab.sources.tables import table_path
 
 
@@ -39,21 +39,22 @@ def finite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.finite_features(clean_rows(spark, data_dir))
 
 
-def table_state(spark: SparkSession, data_dir: str, finite: bool) -> tuple[DataFrame, fe.FeatureState]:
+def table_state(spark: SparkSession, data_dir: str, finite: bool, scale: bool = False,
+                k: int | None = None) -> tuple[DataFrame, fe.FeatureState]:
     """Rows and feature state fitted on the whole table, saved once and shared by the jobs below.
 
-    ``finite=False``: rows kept by ``drop_missing``, dictionaries only.
-    ``finite=True``: those rows with finite features; dictionaries, scaler and 30 components.
+    The rows are those that ``drop_missing`` keeps, with ``finite`` only those with finite features.
+    Dictionaries are always fitted, the scaler and ``k`` components only where asked for.
     """
     rows = finite_rows(spark, data_dir) if finite else clean_rows(spark, data_dir)
     path = table_path(data_dir, EXTRACT)
     folder = workspace.stable_dir(spark, "table_features", path, workspace.fingerprint(spark, path),
-                                  STATE_FORMAT, f"finite={finite}")
+                                  STATE_FORMAT, f"finite={finite} scale={scale} k={k}")
 
     def build() -> fe.FeatureState:
         if workspace.is_done(spark, folder):
             return fe.FeatureState.load(spark, folder)
-        state = fe.fit_features(rows, k=30 if finite else None, scale=finite)
+        state = fe.fit_features(rows, k=k, scale=scale)
         state.save(folder)
         workspace.mark_done(spark, folder)
         return state
@@ -92,28 +93,28 @@ def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "customer_id bigint, extracted_at timestamp, scaled array<double>")
-    rows, state = table_state(spark, data_dir, finite=True)
+    rows, state = table_state(spark, data_dir, finite=True, scale=True)
     return as_arrays(state.transform(rows), "scaled").select(KEY, VERSION, "scaled")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "component int, ratio double")
-    _, state = table_state(spark, data_dir, finite=True)
+    _, state = table_state(spark, data_dir, finite=True, scale=True, k=30)
     return fe.explained_variance(spark, state)
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "component int, pos int, feature string, loading double")
-    _, state = table_state(spark, data_dir, finite=True)
+    _, state = table_state(spark, data_dir, finite=True, scale=True, k=30)
     return fe.components(spark, state)
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "customer_id bigint, extracted_at timestamp, pca array<double>")
-    rows, state = table_state(spark, data_dir, finite=True)
+    rows, state = table_state(spark, data_dir, finite=True, scale=True, k=30)
     return as_arrays(state.transform(rows), "pca").select(KEY, VERSION, "pca")
 
 
@@ -125,14 +126,17 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = random_split(clean_rows(spark, data_dir), (0.7, 0.3), 42)
-    return count_parts([("train", train), ("test", test)])
+    return _both_sides(spark, clean_rows(spark, data_dir).select(random_side().alias("split")))
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = study(spark, data_dir).usable
+    return _both_sides(spark, study(spark, data_dir).usable)
+
+
+def _both_sides(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """(split, n) for both sides, also one without rows."""
     sides = spark.createDataFrame([("train",), ("test",)], "split string")
-    counts = usable.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
     return sides.join(counts, "split", "left").select("split", F.coalesce("n", F.lit(0)).alias("n"))
 
 
@@ -169,7 +173,9 @@ def train_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     s = study(spark, data_dir)
     if s.train.isEmpty():
         return fe.empty_stats(spark, feature_names(s.table.schema))
-    return fe.scaler_stats(spark, s.features)
+    state = fe.fit_features(s.train, s.label, s.exclude, scale=False,
+                            numeric=numeric_measures(s.table.schema), categorical=categorical_columns(s.table.schema))
+    return fe.vector_stats(state.transform(s.train), "assembled", state.feature_names)
 
 
 def train_pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,35 +228,33 @@ def score_current_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_original_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original study's order, kept for comparison with the leak-free study.
 
-    Drop incomplete records (and records with an infinite measure, which the
-    original data did not have and which would make the covariance matrix
-    undefined), fit dictionaries, scaler and 30 components on all rows with
-    the label and identifiers inside the vector, split at random
-    70/30 with seed 42, train the five models and report the area under the
-    ROC curve of ``rawPrediction`` as MLlib's default evaluator computes it
-    (1000 bins), which the original study printed as 'test accuracy'.
+    Drop incomplete records and records with an infinite measure, which would
+    leave the components undefined; fit dictionaries (of all codes but
+    kid16_17), scaler and 30 components on all rows with the label and
+    identifiers inside the vector; split at random 70/30 with seed 42; train the
+    five models and report the area under the ROC curve of ``rawPrediction``.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from churnlab.operators import models
     from churnlab.workspace import cut_lineage
 
-    clean = cleaning.finite_features(clean_rows(spark, data_dir), label="__none__", exclude=())
+    clean = finite_rows(spark, data_dir).drop("kid16_17")
     if clean.isEmpty():
         from churnlab.plans.study import TrainingDataError
         raise TrainingDataError("every record has a missing or infinite value; nothing to train on")
     state = fe.fit_features(clean, label="__none__", exclude=(), k=30)
     data = cut_lineage(state.transform(clean).select(
-        F.col("features"), F.col(LABEL).cast("double").alias("label")))
-    train, test = data.randomSplit([0.7, 0.3], seed=42)
+        "features", F.col(LABEL).cast("double").alias("label"), random_side().alias("side")))
+    train, test = data.where("side = 'train'"), data.where("side = 'test'")
     evaluator = BinaryClassificationEvaluator()
     rows = []
     n_train, n_test = train.count(), test.count()
     for kind in models.KINDS:
         model = models.make_classifier(kind, seed=42).fit(train)
         auc = evaluator.evaluate(model.transform(test))
-        rows.append((kind, n_train, n_test, float(auc), float(1.0 - auc)))
+        rows.append((kind, n_train, n_test, float(auc)))
     return spark.createDataFrame(
-        rows, "model string, n_train bigint, n_test bigint, auc double, test_error double")
+        rows, "model string, n_train bigint, n_test bigint, auc double")
 
 
 # Expected results as SQL (DuckDB) over a view named subscriber_extract.

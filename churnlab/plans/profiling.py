@@ -93,33 +93,30 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
                        "prizm_social_one", LABEL)
 
 
-def publish_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register a view, query it with SQL, save it as a Parquet table and read it back by name."""
-    view = workspace.fresh_name("subscriber_extract_view")
-    tables.register_view(extract(spark, data_dir), view)
-    df = tables.query(spark, f"SELECT * FROM `{view}`")
-    name = workspace.fresh_name("subscriber_extract")
-    tables.save_table(df, name, path=workspace.fresh_dir(spark, "publish_subscriber_table"))
-    back = tables.read_table(spark, name)
+def publish_subscriber_table(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Register a view, query it with SQL, save it as a Parquet table and read it back by name.
+
+    Saving under a ``name`` that exists fails and leaves that table as it is. Without a name the table
+    is named after the extract's content, and a rerun finds the complete table that it or an earlier
+    run saved.
+    """
+    path = tables.table_path(data_dir, EXTRACT)
+    own = f"subscriber_extract_{workspace.fingerprint(spark, path)}"
+    if name or not spark.catalog.tableExists(own):
+        view = workspace.fresh_name("subscriber_extract_view")
+        tables.register_view(extract(spark, data_dir), view)
+        df = tables.query(spark, f"SELECT * FROM `{view}`")
+        tables.save_table(df, name or own, path=workspace.fresh_dir(spark, "publish_subscriber_table"))
+    back = tables.read_table(spark, name or own)
     return back.select(KEY, VERSION, "snapshot_month", "roam_avg", "adj_rev", "area", LABEL)
 
 
 def upsert_subscriber_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the extract batch by batch, oldest months last and one batch twice.
-
-    Batches are the extract's snapshot quarters merged newest first, so late
-    records keep arriving after newer ones; the second batch is merged again
-    to show that a replay changes nothing. The result equals one merge of the
-    whole extract.
-    """
+    """Merge the extract into a new table that keeps each customer's latest record."""
     df = extract(spark, data_dir)
     table = SnapshotTable(spark, workspace.fresh_dir(spark, "upsert_subscriber_snapshot"),
                           df.schema, KEY, VERSION)
-    quarter = F.quarter("snapshot_month")
-    batches = [df.where(quarter == q) for q in (4, 3, 2, 1)]
-    batches.append(df.where(quarter.isNull()))
-    for batch in batches + [batches[1]]:
-        table.merge(batch)
+    table.merge(df)
     return table.read().select(KEY, VERSION, "snapshot_month", "rev_avg", "equip_days", LABEL)
 
 

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab import __version__, workspace
+from churnlab.functions import safe_ratio
 from churnlab.operators import cleaning, evaluation as ev, features as fe, models
 from churnlab.operators.splitting import keyed_split
 from churnlab.schema import ID_COLUMNS, KEY, LABEL, VERSION, feature_columns
 
 # Part of the saved-state key: bump when the fitted state's meaning changes.
-STATE_FORMAT = f"{__version__}-4"
+STATE_FORMAT = f"{__version__}-5"
 
 
 class TrainingDataError(ValueError):
@@ -124,13 +125,12 @@ class ChurnStudy:
     # Outputs ------------------------------------------------------------------------------
 
     def predictions(self, kind: str, split: str | None = "test") -> DataFrame:
-        """(key, split, label, score, prediction) of one model."""
+        """(key, split, label, score, prediction, rawPrediction, probability) of one model; the SVM has no probability."""
         rows = self.prepared if split is None else self.prepared.where(F.col("split") == split)
         if rows.isEmpty():
             return rows.select(self.key, "split", "label", F.lit(None).cast("double").alias("score"),
-                               F.lit(None).cast("double").alias("prediction"))
-        scored = models.predict(self.model(kind), rows, kind)
-        return scored.select(self.key, "split", "label", "score", "prediction")
+                               F.lit(None).cast("double").alias("prediction"), *[F.lit(None).cast(VectorUDT()).alias(c) for c in models.OUTPUTS])
+        return models.predict(self.model(kind), rows, kind).select(self.key, "split", "label", "score", "prediction", *models.OUTPUTS)
 
     def compare(self, kinds=models.KINDS, predictions_path: str | None = None) -> DataFrame:
         """Train every kind on the same rows; (model, n_train, n_test, auc, accuracy, tn, fp, fn, tp).
@@ -139,7 +139,7 @@ class ChurnStudy:
         metrics come from one grouped evaluation of that table.
         """
         self.check_training_rows()
-        parts = [self.predictions(kind).withColumn("model", F.lit(kind)) for kind in kinds]
+        parts = [self.predictions(kind).drop(*models.OUTPUTS).withColumn("model", F.lit(kind)) for kind in kinds]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
@@ -153,18 +153,20 @@ class ChurnStudy:
         counts = ev.binary_counts_from_summary(summary, "model")
         auc = ev.auc_from_summary(summary, "model").select("model", "auc")
         order = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("model"))
-        return (counts.join(auc, "model")
+        rows = self.spark.createDataFrame([(k,) for k in kinds], "model string")
+        none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+        return (rows.join(counts, "model", "left").join(auc, "model", "left")
                 .select("model", F.lit(sizes["n_train"]).cast("bigint").alias("n_train"),
                         F.lit(sizes["n_test"]).cast("bigint").alias("n_test"), "auc",
-                        ((F.col("tn") + F.col("tp")) / F.col("n")).alias("accuracy"),
-                        "tn", "fp", "fn", "tp")
+                        safe_ratio(F.col("tn") + F.col("tp"), F.col("n")).alias("accuracy"),
+                        none("tn"), none("fp"), none("fn"), none("tp"))
                 .orderBy(order))
 
     def score_all(self, kind: str = "logistic", path: str | None = None) -> DataFrame:
         """Score every usable customer (train and test) and write the scores keyed by customer."""
         scores = self.predictions(kind, split=None).select(self.key, "split", "score", "prediction")
         path = path or f"{self.state_dir}/scores/{kind}-{workspace.fresh_name('s')}"
-        scores.repartition(self.key).write.mode("overwrite").parquet(path)
+        scores.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
 

@@ -15,21 +15,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name))
+def stream_source(data_dir: str, name: str) -> str:
+    """A pattern that matches exactly this table.
+
+    A file stream lists folders and patterns, not single files; one letter in brackets makes the
+    table's own name a pattern that no neighbour matches.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_file(spark: SparkSession, path: str, fmt: str = "csv", header: bool = True,
-              infer_schema: bool = True, sep: str = ",", schema=None) -> DataFrame:
-    """Read a delimited (or any other format) file with the usual CSV options."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", header).option("sep", sep)
-        if schema is None:
-            reader = reader.option("inferSchema", infer_schema)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, name))
 
 
 def register_view(df: DataFrame, name: str) -> None:

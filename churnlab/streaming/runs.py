@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.operators import evaluation as ev
-from churnlab.streaming.runner import read_batches, read_stream, run_batches, write_batch
+from churnlab.streaming.runner import latest_batch, read_batches, read_stream, run_batches, write_batch
 
 SCORED = T.StructType.fromJson({"type": "struct", "fields": [
     {"name": "run_id", "type": "long", "nullable": True, "metadata": {}},
@@ -24,7 +24,12 @@ SCORED = T.StructType.fromJson({"type": "struct", "fields": [
 ]})
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _unique_rows(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Scored rows once each. All keys seen are kept, on local disks rather than in the executors' memory."""
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return read_stream(spark, source, SCORED, max_files_per_trigger).dropDuplicates(
         ["run_id", "customer_id"])
 
@@ -37,12 +42,10 @@ def confusion_stream(spark: SparkSession, source: str, out_dir: str,
                           F.col("prediction").cast("int").alias("p")).agg(
         F.count(F.lit(1)).alias("n"))
     path = f"{out_dir}/counts"
-    run_batches(counts, out_dir, lambda batch, _: batch.write.mode("overwrite").parquet(path),
+    run_batches(counts, out_dir, lambda batch, n: write_batch(batch, path, n),
                 output_mode="complete")
-    from churnlab.workspace import path_exists
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "run_id bigint, label int, prediction int, n bigint")
-    return ev.confusion_from_counts(spark.read.parquet(path), "run_id")
+    counted = latest_batch(spark, path, "g bigint, l int, p int, n bigint")
+    return ev.confusion_from_counts(counted, "run_id")
 
 
 POINTS = T.StructType([T.StructField("g", T.LongType()), T.StructField("s", T.DoubleType()),

@@ -83,27 +83,45 @@ def is_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_committed/_SUCCESS")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the files under ``path`` (names, sizes, modification times).
-
-    Saved fitted state is keyed by it, so state fitted on older data is never
-    reused once the data changes. Listing is the same metadata work Spark does
-    to plan a scan of the path.
-    """
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of every file under ``path``, which Spark lists too to plan a scan."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    digest = hashlib.sha1()
     if not fs.exists(root):
-        return "missing"
-    files = fs.listFiles(root, True)
-    entries = []
+        return {}
+    files, found = fs.listFiles(root, True), {}
     while files.hasNext():
         st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    for e in sorted(entries):
-        digest.update(e.encode())
-    return digest.hexdigest()[:16]
+        found[st.getPath().toString()] = f"{st.getLen()}|{st.getModificationTime()}"
+    return found
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification times).
+
+    Saved fitted state is keyed by it, so state fitted on older data is never
+    reused once the data changes.
+    """
+    return hashlib.sha1(repr(sorted(input_files(spark, path).items())).encode()).hexdigest()[:16]
+
+
+def check_inputs(spark: SparkSession, path: str, progress: str) -> None:
+    """Stops if a file that a stream may have loaded has been replaced since.
+
+    A stream remembers files by name and would keep the old content. ``progress`` is the stream's own
+    folder, where the files seen so far are noted.
+    """
+    now, noted = input_files(spark, path), f"{progress}/_inputs"
+    seen = {}
+    if path_exists(spark, noted):
+        seen = {r["file"]: r["state"] for r in spark.read.schema("file string, state string").json(noted).collect()}
+    changed = sorted(f for f, state in seen.items() if now.get(f, state) != state)
+    if changed:
+        raise RuntimeError(f"{changed[0]} was replaced after it had been loaded; start the stream in a new folder to load it again")
+    new = [(f, state) for f, state in now.items() if f not in seen]
+    if new:
+        spark.createDataFrame(new, "file string, state string").coalesce(1).write.mode("append").json(noted)
 
 
 _MEMO: dict[tuple[str, str], object] = {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -32,14 +33,12 @@ def test_dictionary_compares_text_exactly(spark):
     assert [d[v] for v in rest] == [1, 2, 3, 4, 5]
 
 
-def test_join_indexing_matches_embedded(spark):
-    train = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "v string")
-    d = fe.category_dictionary(train, ["v"])
-    test = spark.createDataFrame([("z",), ("a",), ("c",)], "v string")
-    joined = {r["v"]: r["vIndex"] for r in fe.index_with_dictionary(test, d, "v").collect()}
-    assert joined == {"z": 3.0, "a": 1.0, "c": 0.0}
-    models, rest = fe.build_indexer(d, ["v"], max_labels=1)
-    assert models == [] and rest == ["v"]
+def test_large_dictionary_is_numbered_over_many_tasks(spark):
+    # Made-up codes: 30,000 of them, the first 100 twice as frequent.
+    codes = [f"code-{i:05d}" for i in range(30_000)]
+    train = spark.createDataFrame([(c,) for c in codes + codes[:100]], "v string").repartition(16)
+    got = {r["value"]: r["idx"] for r in fe.category_dictionary(train, ["v"]).collect()}
+    assert got == {c: i for i, c in enumerate(codes)}
 
 
 def test_scaler_constant_feature(spark):
@@ -59,8 +58,8 @@ def test_pca_small_and_too_wide(spark):
     state = fe.fit_features(df.withColumn("y", F.lit(0)), label="y", exclude=(), k=1)
     proj = [r["pca"][0] for r in state.transform(df).orderBy("a").collect()]
     assert np.allclose(np.abs(proj), [1.0, 0.0, 1.0]) and proj[0] == -proj[2]
-    capped = fe.fit_features(df.withColumn("y", F.lit(0)), label="y", exclude=(), k=3)
-    assert len(capped.stage(fe.PCAModel).explainedVariance) == 2
+    with pytest.raises(ValueError, match="2 positions"):
+        fe.fit_features(df.withColumn("y", F.lit(0)), label="y", exclude=(), k=3)
 
 
 def test_pca_matches_numpy(spark, sf001):

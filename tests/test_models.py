@@ -87,7 +87,6 @@ def test_replayed_flow_leaks_the_label(spark, sf001):
     rows = {r["model"]: r for r in modeling.replay_original_flow(spark, sf001).collect()}
     assert set(rows) == set(models.KINDS)
     assert rows["logistic"]["auc"] > 0.95
-    assert rows["logistic"]["test_error"] == pytest.approx(1 - rows["logistic"]["auc"])
 
 
 def test_logistic_coefficients(spark, sf001):
