@@ -67,6 +67,19 @@ def usable_rows(df: DataFrame, label: str = LABEL,
     return df.where(all_usable(fields, finite=True))
 
 
+def standardize_codes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with each code trimmed of spaces, in upper case and composed (Unicode form C)."""
+    def compose(texts):
+        import unicodedata
+
+        import pyarrow as pa
+        coded = texts.dictionary_encode()  # a batch repeats few codes
+        forms = [unicodedata.normalize("NFC", v) for v in coded.dictionary.to_pylist()]
+        return pa.array(forms, pa.string()).take(coded.indices)
+    composed = F.arrow_udf(compose, "string")
+    return df.withColumns({c: composed(F.upper(F.btrim(F.col(f"`{c}`")))) for c in columns})
+
+
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, n) for every non-null value of the listed string columns.
 

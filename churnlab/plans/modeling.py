@@ -11,18 +11,23 @@ Two families:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab import workspace
-from churnlab.operators import cleaning, features as fe
+from churnlab.operators import cleaning, features as fe, models
 from churnlab.operators.splitting import keyed_split, random_side
+from churnlab.plans.loading import LINES
 from churnlab.plans.profiling import EXTRACT, extract
 from churnlab.plans.study import STATE_FORMAT, ChurnStudy, as_arrays
 from churnlab.plans.sql_fragments import BUCKET, SPLIT, USABLE, category_pairs
 from churnlab.schema import (KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns, feature_names,
                              index_column, numeric_measures)
-from churnlab.sources.tables import table_path
+from churnlab.sources.tables import stream_source, table_path
+from churnlab.streaming.extract_load import ExtractLoad
 
 
 def study(spark: SparkSession, data_dir: str) -> ChurnStudy:
@@ -209,6 +214,34 @@ def linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(spark, data_dir, "svc")
 
 
+def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, customer_id, label, raw, probability, prediction) of all five models on the test customers."""
+    s = study(spark, data_dir)
+    values = lambda c: F.when(F.col(c).isNotNull(), vector_to_array(c))
+    parts = [s.predictions(kind).select(F.lit(kind).alias("model"), KEY, "label", values("rawPrediction").alias("raw"),
+                                        values("probability").alias("probability"), "prediction") for kind in models.KINDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def score_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores for the subscribers of delivered CSV files, labelled or not, by the study's saved model.
+
+    Each customer's latest line counts. Customers whose line lacks a feature are listed, unscored,
+    beside the score table.
+    """
+    s = study(spark, data_dir)
+    out = workspace.fresh_dir(spark, "score_delivered_files")
+    load = ExtractLoad(spark, f"{out}/load").run(stream_source(data_dir, LINES))
+    newest = Window.partitionBy(KEY).orderBy(F.desc(VERSION), F.desc("file_name"), F.desc("line_no"))
+    latest = load.rows().withColumn("nth", F.row_number().over(newest)).where("nth = 1").drop("nth")
+    fields = [SUBSCRIBER_SCHEMA[c] for c in numeric_measures(SUBSCRIBER_SCHEMA) + categorical_columns(SUBSCRIBER_SCHEMA)]
+    complete = cleaning.all_usable(fields, finite=True)
+    latest.where(~complete).select(KEY, "file_name", "line_no").write.parquet(f"{out}/unscored")
+    scored = models.predict(s.model("logistic"), s.features.transform(latest.where(complete)), "logistic")
+    scored.select(KEY, "file_name", "line_no", "score", "prediction").write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """(position, term, coefficient): the intercept, then one weight per principal component."""
     model = study(spark, data_dir).model("logistic")
@@ -235,7 +268,6 @@ def replay_original_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     five models and report the area under the ROC curve of ``rawPrediction``.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from churnlab.operators import models
     from churnlab.workspace import cut_lineage
 
     clean = finite_rows(spark, data_dir).drop("kid16_17")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnlab import workspace
 from churnlab.operators import cleaning, profile
 from churnlab.operators.snapshots import SnapshotTable
-from churnlab.schema import KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, is_float
+from churnlab.schema import KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns, is_float
 from churnlab.sources import tables
 
 EXTRACT = "subscriber_extract"
@@ -83,6 +83,15 @@ def deduplicate_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique.select(KEY, VERSION, "snapshot_month", "rev_avg", "equip_days", LABEL)
 
 
+def standardize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extract with every category code in one spelling, and read the codes back."""
+    df = extract(spark, data_dir)
+    codes = categorical_columns(df.schema)
+    out = workspace.fresh_dir(spark, "standardize_codes")
+    cleaning.standardize_codes(df, codes).write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out).select(KEY, VERSION, *codes)
+
+
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extract with every measure and category filled, and read it back."""
     filled = cleaning.impute(extract(spark, data_dir))
