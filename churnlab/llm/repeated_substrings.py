@@ -16,16 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.anchors import segments
 from churnlab.llm.common import documents, map_batches, saved
-from churnlab.llm.suffixes import previous_factors, rank_levels
+from churnlab.llm.suffixes import has_previous, rank_strings, suffix_order
 from churnlab.llm.words import buffer_of, slices
 
 #: Segments sorted together hold about so many bytes.
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 18
 SPANS = "doc_id long, start long, stop long"
 
 
@@ -56,15 +57,20 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
 def _repeats(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Spans that repeat, from segments in the order of their anchors. Groups of an anchor stay together."""
     held: list[pa.RecordBatch] = []
+    size = 0
     for batch in batches:
-        held.append(batch)
-        if sum(b.column("bytes").nbytes for b in held) >= SORT_BYTES:
-            table = pa.Table.from_batches(held).combine_chunks()
-            anchors = table["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
-            if whole:
-                yield from _repeats_among(table.slice(0, whole), length, keep_first)
-            held = table.slice(whole).to_batches()
+        # cut where the anchor changes, once SORT_BYTES are together
+        anchors = batch.column("anchor").to_numpy()
+        begins = np.flatnonzero(np.append(not held or held[-1].column("anchor")[-1].as_py() != anchors[0], np.diff(anchors) != 0))
+        sizes = np.append(0, np.cumsum(pc.binary_length(batch.column("bytes")).to_numpy()))
+        at = 0
+        for k in begins:
+            if size + sizes[k] - sizes[at] >= SORT_BYTES:
+                held.append(batch.slice(at, k - at))
+                yield from _repeats_among(pa.Table.from_batches(held), length, keep_first)
+                held, size, at = [], 0, k
+        held.append(batch.slice(at))
+        size += int(sizes[-1] - sizes[at])
     if held:
         yield from _repeats_among(pa.Table.from_batches(held), length, keep_first)
 
@@ -83,10 +89,11 @@ def _repeats_among(table: pa.Table, length: int, keep_first: bool) -> Iterator[p
     base = np.zeros(len(windows), np.int64)
     base[np.argsort(order)] = np.concatenate([[0], np.cumsum(windows[np.argsort(order)])[:-1]])
     age = np.repeat(base, windows) + within
-    levels = rank_levels(data, length)
-    found = previous_factors(place, age, levels) >= length
-    if not keep_first:
-        found |= previous_factors(place, -age, levels) >= length
+    ranks = rank_strings(data, length)[place]
+    order = suffix_order(ranks, age)
+    ranks, age = ranks[order], age[order]
+    found = np.empty(len(order), bool)
+    found[order] = has_previous(ranks, age) if keep_first else has_previous(ranks, age) | has_previous(ranks, -age)
     # one span for each run of neighbouring windows
     hit = np.flatnonzero(found)
     if len(hit):

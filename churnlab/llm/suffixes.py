@@ -2,7 +2,8 @@
 
 For every position, the longest string starting there that also starts at an earlier position. The
 earlier position is one of two: going up or down from the position in suffix order, the first suffix
-that starts earlier in the text. Lengths are cut at ``depth``, which keeps sorting to a few passes.
+that starts earlier in the text. Lengths are cut at ``depth``, which keeps sorting to a few passes
+and leaves one question: whether the factor reaches ``depth``.
 """
 
 from __future__ import annotations
@@ -12,31 +13,30 @@ import numpy as np
 FIRST = 8
 
 
-def rank_levels(data: np.ndarray, depth: int) -> list[tuple[int, np.ndarray]]:
-    """(length, ranks) for lengths 8, 16, ... and ``depth``: the place of every string of that length among all.
+def rank_strings(data: np.ndarray, depth: int) -> np.ndarray:
+    """The place of the string of ``depth`` bytes at each position among all such strings.
 
-    Strings that would run past the end take zero bytes or a rank of 0 there; callers start none so late.
+    Ranks of strings of 8 bytes give those of 16, then 32 and so on. Strings that would run past the
+    end take zeros there; callers start none so late.
     """
     padded = np.concatenate([data, np.zeros(FIRST, np.uint8)]).astype(np.uint64)
     key = np.zeros(len(data), np.uint64)
     for k in range(FIRST):
         key = key << np.uint64(8) | padded[k:k + len(data)]
-    levels, length = [(FIRST, _ranks(key))], FIRST
+    rank, length = _ranks(key), FIRST
     while length < depth:
         step = min(length, depth - length)  # the second half may overlap the first
-        rank = levels[-1][1]
-        after = np.zeros_like(rank)
-        after[:max(0, len(rank) - step)] = rank[step:]
-        length += step
-        levels.append((length, _ranks(rank.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64))))
-    return levels
+        key = rank.astype(np.uint64) << np.uint64(32)
+        key[:max(0, len(rank) - step)] |= rank[step:]
+        rank, length = _ranks(key), length + step
+    return rank
 
 
 def _ranks(key: np.ndarray) -> np.ndarray:
     order = np.argsort(key)
-    new = np.diff(key[order], prepend=key[order[:1]]) != 0
+    key = key[order]
     rank = np.empty(len(key), np.uint32)
-    rank[order] = np.cumsum(new)
+    rank[order] = np.cumsum(np.diff(key, prepend=key[:1]) != 0, dtype=np.uint32)
     return rank
 
 
@@ -46,8 +46,9 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
     Whatever lies between an index and its current candidate is greater, so a candidate that is too
     great can hand over its own candidate, and all indexes advance together.
     """
-    padded = np.append(values, np.int64(-1))  # index -1 is smaller than all
-    before = np.append(np.arange(-1, len(values) - 1), -1)
+    padded = np.append(values, values.min(initial=0) - 1)  # index -1 is smaller than all
+    before = np.arange(-1, len(values))
+    before[-1] = -1
     open_ = np.flatnonzero(padded[before[:-1]] > values)
     while len(open_):
         before[open_] = before[before[open_]]
@@ -55,28 +56,17 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
     return before[:-1]
 
 
-def common_length(a: np.ndarray, b: np.ndarray, levels: list[tuple[int, np.ndarray]]) -> np.ndarray:
-    """Length, in steps of 8 and at most ``depth``, of what the strings at positions a and b share."""
-    depth, full = levels[-1]
-    found, equal = np.zeros(len(a), np.int64), full[a] == full[b]
-    for length, rank in reversed(levels[:-1]):
-        same = (rank[np.minimum(a + found, len(rank) - 1)] == rank[np.minimum(b + found, len(rank) - 1)])
-        found += np.where(same, length, 0)
-    return np.where(equal, depth, np.minimum(found, depth - 1))
+def suffix_order(ranks: np.ndarray, age: np.ndarray) -> np.ndarray:
+    """Order of suffixes by rank; equal ones by age."""
+    return np.argsort(ranks.astype(np.uint64) << np.uint64(32) | age.astype(np.uint64))
 
 
-def previous_factors(starts: np.ndarray, age: np.ndarray, levels: list[tuple[int, np.ndarray]]) -> np.ndarray:
-    """For each start, the longest string there that also begins at a start of smaller ``age``.
+def has_previous(ranks: np.ndarray, age: np.ndarray) -> np.ndarray:
+    """For suffixes in suffix order, whether the longest previous factor reaches the depth of ``ranks``.
 
-    ``age`` numbers the starts from 0 in text order; negated, it finds the later copies instead.
+    ``age`` numbers them in text order; negated, it finds later copies instead.
     """
-    order = np.lexsort((age, levels[-1][1][starts]))
-    place, ages = starts[order], age[order] - age.min()
-    longest = np.zeros(len(starts), np.int64)
-    up = nearest_smaller(ages)
-    down = len(ages) - 1 - nearest_smaller(ages[::-1])[::-1]
-    for near, has in ((up, up >= 0), (down, down < len(ages))):
-        longest[has] = np.maximum(longest[has], common_length(place[has], place[near[has]], levels))
-    out = np.empty_like(longest)
-    out[order] = longest
-    return out
+    up = nearest_smaller(age)
+    down = len(age) - 1 - nearest_smaller(age[::-1])[::-1]
+    reaches = lambda near: np.append(ranks, np.iinfo(ranks.dtype).max)[near] == ranks  # -1 and n: no such suffix
+    return reaches(up) | reaches(down)
