@@ -5,10 +5,11 @@ threshold, and what links connect, directly or not, is one group.
 
 1. Each document gets a MinHash signature. Documents with equal sets form a class, and only one of
    a class goes on.
-2. Signatures are cut into bands. Documents that agree in a band are candidates. Comparing all of
-   them with each other would take the square of the group's size, so each is compared with the
-   band's hub: the member that shares bands with the most documents, as the text from which the
-   others were copied does.
+2. Signatures are cut into bands. Documents that agree in a band are candidates: all pairs where at
+   most SMALL agree. Beyond that, all pairs would take the square of the group's size, so each is
+   compared with the band's hub: the member that shares bands with the most documents, as the text
+   from which the others were copied does. Two copies that are closer to each other than to the hub
+   share edits, and so bands that few others have.
 3. Candidates' signatures are compared batch by batch. After each batch, a pair whose posterior
    probability of reaching the threshold is below MISS is dropped.
 4. Survivors are verified on their full shingle sets.
@@ -32,6 +33,7 @@ from churnlab.llm.words import mixed, shingle_hashes, slices, words_in
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BATCH = 32
+SMALL = 16
 MISS = 1e-4
 
 
@@ -117,15 +119,18 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b): each document with the hubs of its bands."""
+    """Distinct pairs (a, b): each document with the hubs of its large bands and all members of its small ones."""
     members = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
     buckets = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(members.join(buckets, ["band", "key"]), "near_duplicate_bands")
-    central = shared.groupBy("doc_id").agg(F.sum("n").alias("reach"))
-    hubs = (shared.join(central, "doc_id").groupBy("band", "key")
+    central = shared.where(F.col("n") > SMALL).groupBy("doc_id").agg(F.sum("n").alias("reach"))
+    hubs = (shared.where(F.col("n") > SMALL).join(central, "doc_id").groupBy("band", "key")
             .agg(F.max(F.struct("reach", -F.col("doc_id"))).alias("hub")).select("band", "key", (-F.col("hub.col2")).alias("hub")))
-    return (shared.join(hubs, ["band", "key"]).where("doc_id <> hub")
-            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
+    with_hub = (shared.where(F.col("n") > SMALL).join(hubs, ["band", "key"]).where("doc_id <> hub")
+                .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")))
+    few = shared.where(F.col("n") <= SMALL).groupBy("band", "key").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
+    among = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode(F.filter("ids", lambda x: x > F.col("a"))).alias("b"))
+    return with_hub.union(among).distinct()
 
 
 def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
