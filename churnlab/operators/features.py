@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCA, PCAModel, StandardScaler, VectorAssembler
@@ -27,6 +28,8 @@ from churnlab import workspace
 from churnlab.operators.cleaning import value_counts
 from churnlab.schema import ID_COLUMNS, LABEL, feature_columns, index_column
 
+#: The decomposition that ends a PCA fit fails if two threads of the driver run it at once.
+_PCA_FIT = Lock()
 DICTIONARY = "column_name string, value string, idx int, n bigint"
 
 
@@ -143,7 +146,8 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
         stages = state.pipeline.stages + [scaler]
         if k:
             scaled = scaler.transform(assembled)
-            pca = PCA(k=k, inputCol="scaled", outputCol="pca").fit(scaled)
+            with _PCA_FIT:
+                pca = PCA(k=k, inputCol="scaled", outputCol="pca").fit(scaled)
             stages.append(pca)
     finally:
         assembled.unpersist()

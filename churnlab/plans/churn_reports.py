@@ -7,6 +7,7 @@
 * ``account_churn_summary``: churned lines per billing account, over each customer's
   latest labelled record. One enterprise account holds a large share of all lines; the
   grouping is a partial (map-side) aggregation, so that account costs one counter per task.
+* ``churn_rate_by_tenure_band``: churn rate per year in service, to see when customers leave.
 """
 
 from __future__ import annotations
@@ -54,6 +55,18 @@ def account_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("churn_rate", safe_ratio(F.col("n_churned"), F.col("n_customers")))
 
 
+def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(from_months, n_customers, n_churned, churn_rate) per year in service, over latest labelled records.
+
+    ``from_months`` is the first month of the year; null for customers of unknown tenure.
+    """
+    df = extract(spark, data_dir).select(KEY, "months", VERSION, LABEL)
+    latest = cleaning.latest_per_key(df.where(F.col(LABEL).isNotNull()), KEY, VERSION)
+    agg = latest.groupBy((F.floor(F.col("months") / 12) * 12).cast("int").alias("from_months")).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.count(F.when(F.col(LABEL) == 1, 1)).alias("n_churned"))
+    return agg.withColumn("churn_rate", safe_ratio(F.col("n_churned"), F.col("n_customers")))
+
+
 # Expected results as SQL (DuckDB) over a view named subscriber_extract.
 
 CHURN_RATE_BY_CATEGORY_SQL = f"""
@@ -76,8 +89,17 @@ SELECT snapshot_month, count(*) AS n_records, count(churn) AS n_labelled,
 FROM l GROUP BY snapshot_month
 """
 
+_LATEST_LABELLED = LATEST.replace("FROM subscriber_extract", "FROM subscriber_extract WHERE churn IS NOT NULL")
+
 ACCOUNT_CHURN_SUMMARY_SQL = f"""
 SELECT account_id, count(*) AS n_customers, count(*) FILTER (WHERE churn = 1) AS n_churned,
        CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_rate
-FROM ({LATEST.replace("FROM subscriber_extract", "FROM subscriber_extract WHERE churn IS NOT NULL")}) GROUP BY account_id
+FROM ({_LATEST_LABELLED}) GROUP BY account_id
+"""
+
+CHURN_RATE_BY_TENURE_BAND_SQL = f"""
+SELECT CAST(floor(months / 12) * 12 AS INTEGER) AS from_months, count(*) AS n_customers,
+       count(*) FILTER (WHERE churn = 1) AS n_churned,
+       CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_rate
+FROM ({_LATEST_LABELLED}) GROUP BY 1
 """

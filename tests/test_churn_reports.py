@@ -11,6 +11,7 @@ CASES = [
     (cr.churn_rate_by_category, cr.CHURN_RATE_BY_CATEGORY_SQL),
     (cr.monthly_churn_trend, cr.MONTHLY_CHURN_TREND_SQL),
     (cr.account_churn_summary, cr.ACCOUNT_CHURN_SUMMARY_SQL),
+    (cr.churn_rate_by_tenure_band, cr.CHURN_RATE_BY_TENURE_BAND_SQL),
 ]
 
 
