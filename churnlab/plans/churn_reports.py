@@ -60,9 +60,9 @@ def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``from_months`` is the first month of the year; null for customers of unknown tenure.
     """
-    df = extract(spark, data_dir).select(KEY, "months", VERSION, LABEL)
+    df = extract(spark, data_dir).select(KEY, "tenure_months", VERSION, LABEL)
     latest = cleaning.latest_per_key(df.where(F.col(LABEL).isNotNull()), KEY, VERSION)
-    agg = latest.groupBy((F.floor(F.col("months") / 12) * 12).cast("int").alias("from_months")).agg(
+    agg = latest.groupBy((F.floor(F.col("tenure_months") / 12) * 12).cast("int").alias("from_months")).agg(
         F.count(F.lit(1)).alias("n_customers"), F.count(F.when(F.col(LABEL) == 1, 1)).alias("n_churned"))
     return agg.withColumn("churn_rate", safe_ratio(F.col("n_churned"), F.col("n_customers")))
 
@@ -98,7 +98,7 @@ FROM ({_LATEST_LABELLED}) GROUP BY account_id
 """
 
 CHURN_RATE_BY_TENURE_BAND_SQL = f"""
-SELECT CAST(floor(months / 12) * 12 AS INTEGER) AS from_months, count(*) AS n_customers,
+SELECT CAST(floor(tenure_months / 12) * 12 AS INTEGER) AS from_months, count(*) AS n_customers,
        count(*) FILTER (WHERE churn = 1) AS n_churned,
        CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_rate
 FROM ({_LATEST_LABELLED}) GROUP BY 1
