@@ -12,7 +12,9 @@ threshold, and what links connect, directly or not, is one group.
    share edits, and so bands that few others have.
 3. Candidates' signatures are compared batch by batch. After each batch, a pair whose posterior
    probability of reaching the threshold is below MISS is dropped.
-4. Survivors are verified on their full shingle sets.
+4. Survivors are verified on their full shingle sets, and links give groups.
+5. A document may be similar to some copies of a text but not to the hub. In each large band, those
+   outside the hub's group that share the most bands with others are compared with every member.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.common import documents, map_batches, saved, ship_code
@@ -118,21 +120,60 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(of(a), of(b), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b): each document with the hubs of its large bands and all members of its small ones."""
+def shared_bands(classes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bands that few share, bands that many share with each member's reach, and the hubs of the latter."""
     members = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
     buckets = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(members.join(buckets, ["band", "key"]), "near_duplicate_bands")
-    central = shared.where(F.col("n") > SMALL).groupBy("doc_id").agg(F.sum("n").alias("reach"))
-    hubs = (shared.where(F.col("n") > SMALL).join(central, "doc_id").groupBy("band", "key")
-            .agg(F.max(F.struct("reach", -F.col("doc_id"))).alias("hub")).select("band", "key", (-F.col("hub.col2")).alias("hub")))
-    with_hub = (shared.where(F.col("n") > SMALL).join(hubs, ["band", "key"]).where("doc_id <> hub")
+    small, large = shared.where(F.col("n") <= SMALL), shared.where(F.col("n") > SMALL)
+    large = saved(large.join(large.groupBy("doc_id").agg(F.sum("n").alias("reach")), "doc_id"), "near_duplicate_large_bands")
+    hubs = (large.groupBy("band", "key").agg(F.max(F.struct("reach", -F.col("doc_id"))).alias("hub"))
+            .select("band", "key", (-F.col("hub.col2")).alias("hub")))
+    return small, large, hubs
+
+
+def candidates(small: DataFrame, large: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b): each document with the hubs of its large bands and all members of its small ones."""
+    with_hub = (large.join(hubs, ["band", "key"]).where("doc_id <> hub")
                 .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")))
-    few = shared.where(F.col("n") <= SMALL).groupBy("band", "key").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
+    few = small.groupBy("band", "key").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
     among = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode(F.filter("ids", lambda x: x > F.col("a"))).alias("b"))
     return with_hub.union(among).distinct()
 
 
+def stray_candidates(large: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different groups: members of large bands with up to SMALL that are not in the hub's group."""
+    group = F.coalesce("component", "doc_id")
+    members = large.join(groups, "doc_id", "left").select("band", "key", "doc_id", "reach", group.alias("group"))
+    homes = hubs.withColumnRenamed("hub", "doc_id").join(groups, "doc_id", "left").select("band", "key", group.alias("home"))
+    by_reach = Window.partitionBy("band", "key").orderBy(F.desc("reach"), "doc_id")
+    strays = (members.join(homes, ["band", "key"]).where("group <> home")
+              .withColumn("nth", F.row_number().over(by_reach)).where(F.col("nth") <= SMALL)
+              .select("band", "key", F.col("doc_id").alias("stray"), F.col("group").alias("own")))
+    return (members.join(strays, ["band", "key"]).where("group <> own")
+            .select(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b")).distinct())
+
+
+def links_among(pairs: DataFrame, classes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The candidates (a, b) that are similar: signatures are compared first, then the full sets of those left."""
+    least = fewest_matches(percent / 100)
+    similar = F.arrow_udf(lambda a, b: likely_similar(a, b, least), "boolean")
+    sign = lambda side: classes.select(F.col("doc_id").alias(side), F.col("signature").alias(f"sign_{side}"), F.col("n_shingles").alias(f"n_{side}"))
+    pairs = (pairs.join(sign("a"), "a").join(sign("b"), "b")
+             # sets that differ too much in size cannot be similar
+             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+             .where(similar("sign_a", "sign_b")).select("a", "b", "n_a", "n_b"))
+    pairs = saved(pairs, "near_duplicate_pairs")
+
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = saved(map_batches(rows.join(needed, "doc_id", "left_semi"), lambda b: _sets(b, size), "doc_id long, shingles binary"),
+                 "near_duplicate_sets")
+    of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
+    common = F.arrow_udf(shared_shingles, "long")
+    return (pairs.join(of("a"), "a").join(of("b"), "b").withColumn("common", common("set_a", "set_b"))
+            .where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"))
+
+
 def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles, component_id, kept: one row per row of ``docs``.
 
@@ -150,25 +191,17 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     same = with_words.select("doc_id", "digest").join(firsts, "digest").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     classes = with_words.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
 
-    least = fewest_matches(percent / 100)
-    similar = F.arrow_udf(lambda a, b: likely_similar(a, b, least), "boolean")
-    sign = lambda side: classes.select(F.col("doc_id").alias(side), F.col("signature").alias(f"sign_{side}"), F.col("n_shingles").alias(f"n_{side}"))
-    pairs = (candidates(classes).join(sign("a"), "a").join(sign("b"), "b")
-             # sets that differ too much in size cannot be similar
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-             .where(similar("sign_a", "sign_b")).select("a", "b", "n_a", "n_b"))
-    pairs = saved(pairs, "near_duplicate_pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(map_batches(rows.join(needed, "doc_id", "left_semi"), lambda b: _sets(b, size), "doc_id long, shingles binary"),
-                 "near_duplicate_sets")
-    of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
-    common = F.arrow_udf(shared_shingles, "long")
-    links = (pairs.join(of("a"), "a").join(of("b"), "b").withColumn("common", common("set_a", "set_b"))
-             .where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"))
+    small, large, hubs = shared_bands(classes)
+    links = links_among(candidates(small, large, hubs), classes, rows, size, percent)
     groups = connected(links.union(same))
-    found = sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
-    component = F.coalesce("component", "doc_id")
+    strays = links_among(stray_candidates(large, hubs, groups), classes, rows, size, percent)
+    of = lambda side: groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"group_{side}"))
+    joined = connected(strays.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                       .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
+
+    found = (sketches.select("doc_id", "n_shingles").join(groups.toDF("doc_id", "group"), "doc_id", "left")
+             .withColumn("group", F.coalesce("group", "doc_id")).join(joined.toDF("group", "component"), "group", "left"))
+    component = F.coalesce("component", "group")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 

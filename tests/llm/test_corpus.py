@@ -155,3 +155,11 @@ def test_common_words_is_the_longest_common_subsequence():
                 new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
             row = new
         assert fuzzy_passages.common_words(a, b) == row[-1]
+
+
+def test_members_outside_the_hubs_group_meet_all_others(spark):
+    large = spark.createDataFrame([(0, 7, i, 10 - i) for i in range(1, 6)], "band int, key long, doc_id long, reach long")
+    hubs = spark.createDataFrame([(0, 7, 1)], "band int, key long, hub long")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "doc_id long, component long")
+    pairs = near_duplicates.stray_candidates(large, hubs, groups).collect()
+    assert sorted(map(tuple, pairs)) == [(1, 4), (1, 5), (2, 4), (2, 5), (3, 4), (3, 5), (4, 5)]
