@@ -13,8 +13,9 @@ threshold, and what links connect, directly or not, is one group.
 3. Candidates' signatures are compared batch by batch. After each batch, a pair whose posterior
    probability of reaching the threshold is below MISS is dropped.
 4. Survivors are verified on their full shingle sets, and links give groups.
-5. A document may be similar to some copies of a text but not to the hub. In each large band, those
-   outside the hub's group that share the most bands with others are compared with every member.
+5. A document may be similar to some copies of a text but not to the hub. Members of large bands that
+   are outside the hub's group are compared with all that can reach the threshold: with shingles ordered
+   from rare to common, the first that two similar sets share lies near the beginning of both.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.common import documents, map_batches, saved, ship_code
 from churnlab.llm.components import connected
-from churnlab.llm.words import mixed, shingle_hashes, slices, words_in
+from churnlab.llm.words import buffer_of, mixed, shingle_hashes, slices, words_in
 
 #: With 32 bands of 4, a pair of similarity 0.8 shares none with probability 5e-8.
 BANDS, ROWS = 32, 4
@@ -37,6 +38,8 @@ HASHES = BANDS * ROWS
 BATCH = 32
 SMALL = 16
 MISS = 1e-4
+#: Shingles are counted by the first bits of their hashes, so the counts fit every worker.
+COUNT_BITS = 20
 
 
 def _bytes(values: np.ndarray) -> list[bytes]:
@@ -141,17 +144,62 @@ def candidates(small: DataFrame, large: DataFrame, hubs: DataFrame) -> DataFrame
     return with_hub.union(among).distinct()
 
 
-def stray_candidates(large: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of different groups: members of large bands with up to SMALL that are not in the hub's group."""
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the shingles, from (doc_id, shingles), begin with the same bits."""
+    total = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        hashes = buffer_of(batch.column(1))[0].view(np.uint64)
+        total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+    found = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["bits", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, with how many of the set are left from there on.
+
+    Two similar sets share at least ``percent`` of either, so the first shingle they share comes before
+    fewer than that are left. Shingles that no other set has are passed over.
+    """
+    for batch in batches:
+        ids, shingles, sizes, lefts = [], [], [], []
+        for doc_id, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+            own = np.frombuffer(own.as_buffer(), np.uint64)
+            spread = counts[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+            order = np.lexsort((own, spread))[:len(own) - -(-percent * len(own) // 100) + 1]
+            at = np.flatnonzero(spread[order] > 1)
+            ids.append(np.full(len(at), doc_id)), sizes.append(np.full(len(at), len(own)))
+            shingles.append(own[order[at]].view(np.int64)), lefts.append(len(own) - at)
+        if ids:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in (ids, shingles, sizes, lefts)],
+                                             names=["doc_id", "shingle", "n", "left"])
+
+
+def stray_candidates(large: DataFrame, hubs: DataFrame, groups: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of different groups that can be similar: members of large bands outside the hub's group with all members."""
     group = F.coalesce("component", "doc_id")
-    members = large.join(groups, "doc_id", "left").select("band", "key", "doc_id", "reach", group.alias("group"))
+    members = large.join(groups, "doc_id", "left").select("band", "key", "doc_id", group.alias("group"))
     homes = hubs.withColumnRenamed("hub", "doc_id").join(groups, "doc_id", "left").select("band", "key", group.alias("home"))
-    by_reach = Window.partitionBy("band", "key").orderBy(F.desc("reach"), "doc_id")
-    strays = (members.join(homes, ["band", "key"]).where("group <> home")
-              .withColumn("nth", F.row_number().over(by_reach)).where(F.col("nth") <= SMALL)
-              .select("band", "key", F.col("doc_id").alias("stray"), F.col("group").alias("own")))
-    return (members.join(strays, ["band", "key"]).where("group <> own")
-            .select(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b")).distinct())
+    members = members.join(homes, ["band", "key"]).withColumn("stray", F.col("group") != F.col("home"))
+    mixed_bands = members.where("stray").select("band", "key").distinct()
+    members = saved(members.join(mixed_bands, ["band", "key"], "left_semi").groupBy("doc_id", "group").agg(F.max("stray").alias("stray")),
+                    "near_duplicate_strays")
+
+    sets = saved(map_batches(rows.join(members, "doc_id", "left_semi"), lambda b: _sets(b, size),
+                             "doc_id long, shingles binary"), "near_duplicate_stray_sets")
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counted = map_batches(sets, _counts, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    counts[counted["bits"].to_numpy()] = counted["n"].to_numpy()
+    counts = rows.sparkSession.sparkContext.broadcast(counts)
+    rarest = saved(map_batches(sets, lambda b: _rarest(b, counts.value, percent), "doc_id long, shingle long, n long, left long")
+                   .join(members, "doc_id"), "near_duplicate_rarest")
+
+    # the smaller set of a pair shares more of itself, so fewer of its shingles can be the first shared one
+    smaller = rarest.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
+    met = lambda x, y: (x.alias("x").join(y.alias("y"), "shingle")
+                        .where("x.group <> y.group AND x.n <= y.n")
+                        .where((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n")))
+                        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")))
+    return met(smaller.where("stray"), rarest).union(met(smaller.where("NOT stray"), rarest.where("stray"))).distinct()
 
 
 def links_among(pairs: DataFrame, classes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -194,7 +242,7 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     small, large, hubs = shared_bands(classes)
     links = links_among(candidates(small, large, hubs), classes, rows, size, percent)
     groups = connected(links.union(same))
-    strays = links_among(stray_candidates(large, hubs, groups), classes, rows, size, percent)
+    strays = links_among(stray_candidates(large, hubs, groups, rows, size, percent), classes, rows, size, percent)
     of = lambda side: groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"group_{side}"))
     joined = connected(strays.join(of("a"), "a", "left").join(of("b"), "b", "left")
                        .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))

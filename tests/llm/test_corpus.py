@@ -161,5 +161,17 @@ def test_members_outside_the_hubs_group_meet_all_others(spark):
     large = spark.createDataFrame([(0, 7, i, 10 - i) for i in range(1, 6)], "band int, key long, doc_id long, reach long")
     hubs = spark.createDataFrame([(0, 7, 1)], "band int, key long, hub long")
     groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "doc_id long, component long")
-    pairs = near_duplicates.stray_candidates(large, hubs, groups).collect()
+    rows = spark.createDataFrame([(i, "one text that all of them have") for i in range(1, 6)], "doc_id long, text string")
+    pairs = near_duplicates.stray_candidates(large, hubs, groups, rows, 5, 80).collect()
     assert sorted(map(tuple, pairs)) == [(1, 4), (1, 5), (2, 4), (2, 5), (3, 4), (3, 5), (4, 5)]
+
+
+def test_similar_pairs_in_a_large_family_are_found(spark):
+    rng = random.Random(12)
+    template, texts = text_of(rng, 177), []
+    for _ in range(60):  # 0.79 alike across pairs, over 0.8 within
+        both = text_of(rng, 4)
+        texts += [f"{template} {both} {text_of(rng, 19)}" for _ in range(2)]
+    df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.find_groups(df).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
