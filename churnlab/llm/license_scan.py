@@ -1,72 +1,110 @@
 """Recognising licences by their sentences.
 
-A licence notice is an ordered sequence of known sentences. Every sentence of a document is
-normalised and looked up in a small table of known sentences, which gives its identifier; the
-identifiers, in the order they occur, are then matched against rules. A rule names a licence and
-the identifiers it needs in that order, other known sentences allowed between them. Reworded
-white space, case and punctuation do not matter; a licence merely mentioned in prose is no match.
+A licence notice is an ordered sequence of known sentences. A document is normalised and searched
+for a small table of known sentences, which gives their identifiers; the identifiers, in the order
+they occur, are then matched against rules. A rule names a licence and the identifiers it needs in
+that order, other known sentences allowed between them. White space, line breaks, comment marks,
+case and punctuation do not matter; a licence merely mentioned in prose is no match, as a known
+sentence has to begin and end where a line or sentence does.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.common import documents, unused_name
 
-#: Identifier -> normalised sentence.
+MIT_GRANT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and"
+             " associated documentation files the software to deal in the software without restriction")
+MIT_CONDITIONS = (" including without limitation the rights to use copy modify merge publish distribute sublicense and or sell"
+                  " copies of the software and to permit persons to whom the software is furnished to do so subject to the"
+                  " following conditions")
+MIT_NOTICE = ("the above copyright notice and this permission notice shall be included in all copies or"
+              " substantial portions of the software")
+BSD_USE = ("redistribution and use in source and binary forms with or without modification are permitted provided"
+           " that the following conditions are met")
+BSD_SOURCE = ("redistributions of source code must retain the above copyright notice this list of conditions and"
+              " the following disclaimer")
+
+#: Identifier -> normalised sentence. Those that a colon joins are also known as one.
 SENTENCES = {
     "all-rights": "all rights reserved",
     "apache-grant": "licensed under the apache license version 2 0",
+    "apache-header": "licensed under the apache license version 2 0 the license you may not use this file except in"
+                     " compliance with the license",
+    "apache-asf": "the asf licenses this file to you under the apache license version 2 0 the license you may not use this"
+                  " file except in compliance with the license",
+    "apache-title": "apache license version 2 0 january 2004",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is"
                     " distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "mit-release": "released under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and"
-                 " associated documentation files the software to deal in the software without restriction",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or"
-                  " substantial portions of the software",
+    "mit-grant": MIT_GRANT,
+    "mit-full-grant": MIT_GRANT + MIT_CONDITIONS,
+    "mit-notice": MIT_NOTICE,
+    "mit-grant-and-notice": f"{MIT_GRANT}{MIT_CONDITIONS} {MIT_NOTICE}",
     "as-is": "the software is provided as is without warranty of any kind",
     "gpl3-grant": "this work is licensed under the gnu general public license version 3",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
     "gpl-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the"
                         " gnu general public license as published by the free software foundation either version 3 of"
                         " the license or at your option any later version",
-    "bsd-use": "redistribution and use in source and binary forms with or without modification are permitted provided"
-               " that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and"
-                  " the following disclaimer",
+    "bsd-use": BSD_USE,
+    "bsd-source": BSD_SOURCE,
+    "bsd-use-and-source": f"{BSD_USE} 1 {BSD_SOURCE}",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
     "cc-by-nc": "licensed under cc by nc 4 0",
+    "cc-by-work": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-sa-work": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc-by-nc-work": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
 }
 
 #: (licence, class, sentence identifiers in order).
 RULES = [
     ("Apache-2.0", "permissive", ("apache-grant",)),
+    ("Apache-2.0", "permissive", ("apache-header",)),
+    ("Apache-2.0", "permissive", ("apache-asf",)),
+    ("Apache-2.0", "permissive", ("apache-title",)),
     ("Apache-2.0", "permissive", ("apache-use", "apache-as-is")),
     ("MIT", "permissive", ("mit-release",)),
     ("MIT", "permissive", ("mit-grant", "mit-notice")),
+    ("MIT", "permissive", ("mit-full-grant", "mit-notice")),
+    ("MIT", "permissive", ("mit-grant-and-notice",)),
+    ("BSD", "permissive", ("bsd-use-and-source",)),
     ("BSD", "permissive", ("bsd-use", "bsd-source")),
     ("GPL-3.0", "copyleft", ("gpl3-grant",)),
+    ("GPL-3.0", "copyleft", ("gpl3-title",)),
     ("GPL-3.0-or-later", "copyleft", ("gpl-redistribute",)),
     ("CC-BY-4.0", "permissive", ("cc-by",)),
+    ("CC-BY-4.0", "permissive", ("cc-by-work",)),
     ("CC-BY-SA-4.0", "copyleft", ("cc-by-sa",)),
+    ("CC-BY-SA-4.0", "copyleft", ("cc-by-sa-work",)),
     ("CC-BY-NC-4.0", "restricted", ("cc-by-nc",)),
+    ("CC-BY-NC-4.0", "restricted", ("cc-by-nc-work",)),
     ("CC0-1.0", "permissive", ("cc0",)),
     ("Proprietary", "restricted", ("all-rights",)),
 ]
 
 
-def sentences_of(text: Column) -> Column:
-    """Sentences end at a line feed or at a full stop, question or exclamation mark before white space."""
-    return F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?])\s+")
+def normalised(text: Column) -> Column:
+    """Lower-case letters and digits, everything else one space, with a line feed between spaces where a line or sentence ends."""
+    ended = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?<=[.!?])\s+", "\n")
+    words = F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r"(?: ?\n)+ ?", " \n ")
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits, everything else one space."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def known_in(text: Column, known: dict[str, str]) -> Column:
+    """The identifiers of the known sentences in a text, in order. Where several begin, the longest counts."""
+    by_text = F.create_map(*[F.lit(x) for k, v in known.items() for x in (v, k)])
+    wrapped = [r"(?: \n)? ".join(map(re.escape, v.split())) for v in sorted(known.values(), key=len, reverse=True)]
+    found = F.regexp_extract_all(normalised(text), F.lit(rf"\n (?:{'|'.join(wrapped)})(?= \n)"), F.lit(0))
+    return F.transform(found, lambda s: F.try_element_at(by_text, F.btrim(F.regexp_replace(s, r"\s+", " "))))
 
 
 def scan(docs: DataFrame, text: str = "text", into: str = "licenses",
@@ -80,15 +118,10 @@ def scan(docs: DataFrame, text: str = "text", into: str = "licenses",
     known = SENTENCES if sentences is None else sentences
     rules = RULES if rules is None else rules
     ids = unused_name(docs, f"{into}_ids")
-    longest = max(map(len, known.values()))
-    by_text = F.create_map(*[F.lit(x) for k, v in known.items() for x in (v, k)])
-    # a sentence far longer than any known one cannot match, and a known one keeps its length but for punctuation
-    candidates = F.filter(sentences_of(F.col(f"`{text}`")), lambda s: F.char_length(s) <= 2 * longest)
-    found = F.filter(F.transform(candidates, lambda s: F.try_element_at(by_text, normalised(s))), lambda x: x.isNotNull())
     in_order = lambda need: F.col(ids).rlike("".join(f" {x} .*" if i == 0 else f"(?<= ){x} .*" for i, x in enumerate(need)))
     matches = F.array(*[F.when(in_order(need), F.struct(F.lit(name).alias("license"), F.lit(kind).alias("class")))
                         for name, kind, need in rules])
-    return (docs.withColumn(ids, F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" ")))
+    return (docs.withColumn(ids, F.concat(F.lit(" "), F.array_join(known_in(F.col(f"`{text}`"), known), " "), F.lit(" ")))
             .withColumn(into, F.array_distinct(F.array_compact(matches))).drop(ids))
 
 
