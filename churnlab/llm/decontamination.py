@@ -26,7 +26,7 @@ from churnlab.sources.tables import read_named
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.5
-#: Share of the question's and of the answer's five-word runs that a passage must repeat.
+#: Share of the question's and of the answer's five-word runs that a passage must repeat. A shorter part is one run.
 OVERLAP, RUN = 0.5, 5
 POSTING_BLOCK = 32
 GROUPS = 64
@@ -54,9 +54,19 @@ def plain_words(text: str | None) -> list[bytes]:
     return [w for c in found.codes if (w := plain(found.distinct[c]))]
 
 
-def runs(words: list) -> set[tuple]:
-    """All runs of five words; shorter parts count as one run."""
-    return {tuple(words[i:i + RUN]) for i in range(max(1, len(words) - RUN + 1))} if words else set()
+def runs(words: list, size: int = RUN) -> set[tuple]:
+    """All runs of ``size`` words; shorter parts count as one run."""
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+
+
+def repeated_share(part: set[tuple], passage: list, known: dict[int, set[tuple]]) -> float:
+    """The share of a part's runs that the passage has too; ``known`` keeps the passage's runs by length."""
+    if not part:
+        return 1.0
+    size = len(next(iter(part)))
+    if size not in known:
+        known[size] = runs(passage, size)
+    return len(part & known[size]) / len(part)
 
 
 def rarity(items: int, spread: int) -> float:
@@ -165,9 +175,9 @@ class ItemIndex:
                 continue
             i = int(np.searchsorted(first_passage, passage[begins[k]], "right")) - 1
             start = int(ends[i] + (passage[begins[k]] - first_passage[i]) * step)
-            repeated = runs(term[start:min(start + 2 * step, ends[i + 1])].tolist())
+            words_here, known_runs = term[start:min(start + 2 * step, ends[i + 1])].tolist(), {}
             for item, score in hits:
-                question, answer = (len(x & repeated) / len(x) if x else 1.0 for x in self.parts[item])
+                question, answer = (repeated_share(x, words_here, known_runs) for x in self.parts[item])
                 if min(question, answer) >= OVERLAP and score > best.get((i, item), {"score": 0})["score"]:
                     best[i, item] = {"item_id": self.ids[item], "score": float(score), "question_overlap": question,
                                      "answer_overlap": answer, "first_word": start - int(ends[i])}
@@ -180,7 +190,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, into: str, text: str = "te
     """``docs`` with the array column ``into``: the benchmark items that a passage of the document repeats.
 
     ``benchmark`` has item_id and text, and may have an answer; without one, the second half of the
-    text is what must be repeated besides the first. Items without words are left out, a null or
+    text is what must be repeated besides the first, or, under ten words, the text as a whole: an item
+    of one word is then found wherever that word is. Items without words are left out, a null or
     empty text repeats none, repeated rows are searched alike, and other columns pass through.
     """
     ship_code(docs.sparkSession)
@@ -193,7 +204,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, into: str, text: str = "te
         items = []
         for row in benchmark.where(shard == k).select("item_id", "text", answer.alias("answer")).orderBy("item_id", "text").collect():
             question, reply = plain_words(row.text), plain_words(row.answer)
-            if not reply:
+            if not reply and len(question) >= 2 * RUN:
                 question, reply = question[:(len(question) + 1) // 2], question[(len(question) + 1) // 2:]
             if question:
                 items.append((row.item_id, question, reply))

@@ -84,6 +84,18 @@ def test_leaks_need_question_and_answer(spark):
     assert decontamination.find_leaks(spark.createDataFrame(rows, DOCS), bench.limit(0), "hits").where("size(hits) > 0").count() == 0
 
 
+def test_short_answers_and_items_are_found(spark):
+    rng = random.Random(13)
+    questions = [text_of(rng, 12) for _ in range(8)]
+    answered = [(i, questions[i], text_of(rng, i % 4 + 1)) for i in range(8)]
+    whole = [(i, text_of(rng, n), None) for i, n in enumerate((2, 4, 5, 7, 9), 8)]
+    bench = spark.createDataFrame([*answered, *whole], "item_id long, text string, answer string")
+    leaked = [(i, f"{text_of(rng, 40)} {q} {a or ''} {text_of(rng, 40)}", "s") for i, q, a in [*answered, *whole]]
+    clean = [(100 + i, f"{text_of(rng, 40)} {q}", "s") for i, q, _ in answered] + [(200, " and ".join(whole[1][1].split()), "s")]
+    found = decontamination.find_leaks(spark.createDataFrame(leaked + clean, DOCS), bench, "hits")
+    assert {r["doc_id"]: [h["item_id"] for h in r["hits"]] for r in found.collect()} == {i: [i] if i < 100 else [] for i, *_ in leaked + clean}
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     rng = random.Random(6)
     texts: list = [None, "", " \n ", "one two", "One two", "one two three"]
