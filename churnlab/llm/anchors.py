@@ -37,6 +37,13 @@ class Powers:
         return cls.up[:n], cls.down[:n]
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each position on."""
+    up, down = Powers.to(len(data) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * down[:-1])])
+    return mixed((total[length:] - total[:-length]) * up[:len(data) - length + 1])
+
+
 def smallest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` neighbours the index of the smallest, the leftmost of equal ones."""
     found = [np.zeros(0, np.int64)]

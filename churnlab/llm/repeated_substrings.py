@@ -8,6 +8,9 @@ Suffix-sorting a whole corpus would move every byte many times. Equal strings ha
 one whose whole content occurs twice is a repeat throughout. What is left, the edges of copied
 passages, is brought together by anchor, and longest-previous-factor arrays over its suffixes show,
 position by position, which strings occur before (or after).
+
+At the edge of a passage that very many documents share, each has its own segment with the same anchor.
+Such a group is not sorted in one place: its strings are counted one by one, by hash, on all machines.
 """
 
 from __future__ import annotations
@@ -20,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.anchors import segments
+from churnlab.llm.anchors import segments, window_hashes
 from churnlab.llm.common import documents, map_batches, saved
 from churnlab.llm.suffixes import has_previous, rank_strings, suffix_order
 from churnlab.llm.words import buffer_of, slices
 
 #: Segments sorted together hold about so many bytes.
 SORT_BYTES = 1 << 18
+#: Segments of one anchor that are still sorted together.
+GROUP = 1_000
 SPANS = "doc_id long, start long, stop long"
 
 
@@ -105,6 +110,31 @@ def _repeats_among(table: pa.Table, length: int, keep_first: bool) -> Iterator[p
                                           pa.array(at + within[hit[stops]] + length)], names=["doc_id", "start", "stop"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """anchor, hash, doc_id and start of every string of ``length`` bytes in the segments."""
+    for batch in batches:
+        at = 0
+        for part in slices(batch.column("bytes"), 1 << 20):
+            data, ends = buffer_of(part)
+            anchor, doc_id, start, windows = (batch.column(c).slice(at, len(part)).to_numpy() for c in ("anchor", "doc_id", "start", "windows"))
+            at += len(part)
+            within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            hashes = window_hashes(data, length)[np.repeat(ends[:-1], windows) + within]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(anchor, windows)), pa.array(hashes.view(np.int64)), pa.array(np.repeat(doc_id, windows)),
+                                              pa.array(np.repeat(start, windows) + within)], names=["anchor", "hash", "doc_id", "start"])
+
+
+def counted_spans(edges: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Spans that repeat among segments, without bringing those of an anchor together."""
+    strings = saved(map_batches(edges, lambda b: _strings(b, length), "anchor long, hash long, doc_id long, start long"), "segment_strings")
+    copied = (strings.groupBy("anchor", "hash").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+              .where("copies > 1"))
+    found = strings.join(copied, ["anchor", "hash"])
+    if keep_first:
+        found = found.where("doc_id <> first.doc_id OR start <> first.start")
+    return found.select("doc_id", "start", (F.col("start") + F.lit(length)).alias("stop"))
+
+
 def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """doc_id, start, stop of byte ranges to remove, from (doc_id, text); ranges may overlap."""
     docs = docs.where("doc_id IS NOT NULL")
@@ -121,11 +151,15 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         anchors = anchors.where("fewest = 1")
     whole = whole.select("doc_id", "start", (F.col("start") + F.col("windows") + F.lit(length - 1)).alias("stop"))
 
-    wanted = (contents.join(anchors, "anchor").groupBy("first.doc_id")
-              .agg(F.collect_list(F.struct("anchor", "first.start", "first.windows")).alias("wanted")))
-    edges = map_batches(docs.join(wanted, "doc_id"), lambda b: _cut(b, length), "anchor long, doc_id long, start long, windows int, bytes binary")
-    edges = edges.repartition("anchor").sortWithinPartitions("anchor")
-    return whole.union(map_batches(edges, lambda b: _repeats(b, length, keep_first), SPANS))
+    def edges(of: DataFrame) -> DataFrame:
+        wanted = saved(contents.join(of, "anchor").groupBy("first.doc_id")
+                       .agg(F.collect_list(F.struct("anchor", "first.start", "first.windows")).alias("wanted")), "segment_edges")
+        return map_batches(docs.join(wanted, "doc_id"), lambda b: _cut(b, length), "anchor long, doc_id long, start long, windows int, bytes binary")
+
+    few = edges(anchors.where(F.col("contents") <= GROUP)).repartition("anchor").sortWithinPartitions("anchor")
+    spans = whole.union(map_batches(few, lambda b: _repeats(b, length, keep_first), SPANS))
+    many = saved(anchors.where(F.col("contents") > GROUP), "segment_crowds")
+    return spans if many.isEmpty() else spans.union(counted_spans(edges(many), length, keep_first))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

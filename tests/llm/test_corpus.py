@@ -121,8 +121,10 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert near_duplicates.keep_one_of_each(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("group", [1, 1_000])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_strings_match_brute_force(spark, keep_first):
+def test_repeated_strings_match_brute_force(spark, monkeypatch, keep_first, group):
+    monkeypatch.setattr(repeated_substrings, "GROUP", group)
     rng, length = random.Random(7), 60
     shared = [text_of(rng, 20) for _ in range(4)]
     texts = [text_of(rng, 8) + rng.choice(shared)[rng.randint(0, 60):] + text_of(rng, 9) for _ in range(30)]
