@@ -32,7 +32,7 @@ def text_measures(text: Column) -> Column:
     symbols = F.char_length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^#*$%&|<>]+", ""))
     return F.struct(words_of(text).alias("words"),
                     (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-                    symbols.cast("long").alias("n_symbols"))
+                    F.size(lines).cast("long").alias("n_lines"), symbols.cast("long").alias("n_symbols"))
 
 
 def _windows(words: Column) -> Column:
@@ -74,7 +74,8 @@ def measure(docs: DataFrame, text: str, into: str) -> DataFrame:
     words = F.col(first)["words"]
     n, chars = F.size(words).cast("long"), F.char_length(F.array_join(words, "")).cast("long")
     counts = F.struct(n.alias("n_words"), chars.alias("word_chars"), F.col(first)["n_symbols"].alias("n_symbols"),
-                      F.col(first)["n_dup_lines"].alias("n_dup_lines"), _covered(F.col(places)).alias("n_repeat_words"))
+                      F.col(first)["n_dup_lines"].alias("n_dup_lines"), _covered(F.col(places)).alias("n_repeat_words"),
+                      F.col(first)["n_lines"].alias("n_lines"))
     return df.withColumn(into, counts).drop(first, wins, order, places)
 
 
@@ -82,7 +83,7 @@ def ratios(m: Column) -> dict[str, Column]:
     """The adaptive rules' measures, from the counts; 0 for a document without words."""
     per_word = lambda x: F.when(m["n_words"] > 0, x / m["n_words"]).otherwise(F.lit(0.0)).cast("double")
     return {"symbols_per_word": per_word(m["n_symbols"]), "chars_per_word": per_word(m["word_chars"]),
-            "dup_line_share": per_word(m["n_dup_lines"])}
+            "dup_line_share": F.when(m["n_lines"] > 0, m["n_dup_lines"] / m["n_lines"]).otherwise(F.lit(0.0)).cast("double")}
 
 
 def base_failed(m: Column) -> Column:
@@ -149,4 +150,4 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", "source")
     measured = measure(docs, "text", "quality").drop("text")
-    return judge(measured, "quality").select("doc_id", "quality.*")
+    return judge(measured, "quality").select("doc_id", "quality.*").drop("n_lines")
