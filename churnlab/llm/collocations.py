@@ -5,9 +5,9 @@ A phrase can only be frequent if all phrases inside it are, so few phrases need
 1. A sample of the documents proposes phrases that are probably frequent.
 2. One pass over all documents counts every phrase whose parts are proposed. Those are the proposed
    phrases and their negative border: the phrases just beyond them, single words included.
-3. If a phrase of the border turns out frequent, phrases that contain it may be frequent too. A further
-   pass counts these, and so on until no pass finds a new one. The counts are then complete and exact,
-   whatever the sample was.
+3. If phrases of the border turn out frequent, phrases that contain them may be frequent too. A further
+   pass counts all that do. The counts are then complete and exact, whatever the sample was: a frequent
+   phrase that was not counted before contains one of the border, the shortest part that was not proposed.
 
 Proposed phrases travel to the workers as one bitmap of fixed size, a bit for each hash. Two phrases
 with the same bit only cause some counting that was not needed.
@@ -29,14 +29,15 @@ from pyspark.sql import functions as F
 from churnlab.llm.common import documents, map_batches, saved
 from churnlab.llm.words import LOWER, buffer_of, mixed, slices
 
-#: Bytes that end a piece of text, and bytes that separate words within one.
-BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
-GAP = BREAK | np.isin(np.arange(256), [32, 9])
+#: Bytes that end a piece of text, and those that separate words, the former included.
+BREAKS = b".,;:!?\n\x0b\x0c\r"
+GAPS = BREAKS + b" \t"
+#: For each byte: 0 in a word, 1 between words, 2 at the end of a piece.
+KINDS = bytes((b in GAPS) + (b in BREAKS) for b in range(256))
 #: Share of the documents that proposes phrases.
 SAMPLE = 0.1
 #: The bitmap has 2^27 bits (16 MB). With more phrases than that it lets more of them be counted.
 BITS = 27
-SLICE_BYTES = 8 << 20
 COUNTS = "lang string, words int, phrase string, n long"
 
 
@@ -70,77 +71,80 @@ class _Text:
 
     def __init__(self, texts: pa.Array, langs: pa.Array):
         data, ends = buffer_of(texts)
-        letter = ~GAP[data]
-        first = letter.copy()
+        raw = data.tobytes()
+        kind = np.frombuffer(raw.translate(KINDS), np.uint8)
+        letter = kind == 0
+        first, last = letter.copy(), letter.copy()
         first[1:] &= ~letter[:-1]
         begins = ends[:-1][np.diff(ends) > 0]
         first[begins] = letter[begins]
+        last[:-1] &= ~letter[1:] | first[1:]
         starts = np.flatnonzero(first)
-        text = np.searchsorted(ends, starts, "right") - 1
-        piece = np.cumsum(BREAK[data])[starts]
-        self.follows = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), False)[:len(starts)]
-        offsets = np.append(np.cumsum(letter)[starts] - 1, letter.sum()).astype(np.int64)
-        packed = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[data[letter]])])
+        text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, ends)))
+        broken = np.logical_or.reduceat(kind == 2, starts) if len(starts) else np.zeros(0, bool)
+        self.follows = ~broken & np.append(text[1:] == text[:-1], False)[:len(starts)]
+        offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(last) + 1 - starts)])
+        packed = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw.translate(LOWER.tobytes(), GAPS))])
         coded, lang = packed.dictionary_encode(), langs.dictionary_encode()
         self.spelling, self.word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         self.langs, self.lang = lang.dictionary, lang.indices.to_numpy().astype(np.int64)[text]
         own = mixed(_spelled([x.encode(errors="surrogatepass") for x in self.langs.to_pylist()]))
         self.hash = mixed(_spelled(self.spelling.to_pylist())[self.word] + own[self.lang]) if len(starts) else np.zeros(0, np.uint64)
 
-    def counted(self, keys: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, pa.RecordBatch]:
-        """A number for each key, and a row for each distinct one: the phrase of ``size`` words at its first place."""
-        codes, distinct = pd.factorize(keys)
+    def counted(self, at: np.ndarray, size: int) -> pa.RecordBatch:
+        """A row for each distinct phrase of ``size`` words among those that begin at ``at``."""
+        codes, distinct = self.lang[at], self.langs
+        for k in range(size):
+            codes, distinct = pd.factorize(codes * len(self.spelling) + self.word[at + k])
         first = np.zeros(len(distinct), np.int64)
-        first[codes[::-1]] = at[::-1]
+        first[codes] = at
         words = [self.spelling.take(pa.array(self.word[first + k])) for k in range(size)]
         phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())) if size > 1 else words[0]
-        return codes, pa.RecordBatch.from_arrays(
-            [self.langs.take(pa.array(self.lang[first])), pa.array(np.full(len(distinct), size, np.int32)), _strings(phrase),
-             pa.array(np.bincount(codes, minlength=len(distinct)))], names=["lang", "words", "phrase", "n"])
+        return self.rows(self.lang[first], size, _strings(phrase), np.bincount(codes, minlength=len(distinct)))
 
+    def sizes(self) -> pa.RecordBatch:
+        """A row for each language: the number of its words, as a phrase of none."""
+        n = np.bincount(self.lang, minlength=len(self.langs))
+        return self.rows(np.arange(len(n)), 0, pa.array([""] * len(n)), n)
 
-def count_phrases(batches: Iterator[pa.RecordBatch], longest: int, known, before) -> Iterator[pa.RecordBatch]:
-    """Phrases of (text, lang) whose parts are all in the bitmap ``known``, with their counts.
+    def rows(self, lang: np.ndarray, size: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([self.langs.take(pa.array(lang)), pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(n)],
+                                          names=["lang", "words", "phrase", "n"])
 
-    With ``before``, an earlier bitmap, only phrases that it did not let pass; without, also all single
-    words and, as phrases of no words, the number of words.
+
+def _both(x: np.ndarray) -> np.ndarray:
+    """Whether something holds for the phrase without its last word and for that without its first."""
+    return x & np.append(x[1:], False)
+
+
+def _either(x: np.ndarray) -> np.ndarray:
+    return x | np.append(x[1:], False)
+
+
+def count_phrases(batches: Iterator[pa.RecordBatch], longest: int, known, missed=None) -> Iterator[pa.RecordBatch]:
+    """Phrases of (text, lang) whose parts are all in the bitmap ``known``, and how often they occur.
+
+    With ``missed``, instead all phrases that contain one of that bitmap and more words.
     """
-    known, before = (None if x is None else x.value for x in (known, before))
+    bits = None if known is None else known.value
     for batch in batches:
         at = 0
-        for part in slices(batch.column(0), SLICE_BYTES):
+        for part in slices(batch.column(0)):
             text = _Text(part, batch.column(1).slice(at, len(part)))
             at += len(part)
             n = len(text.word)
-            if not n:
-                continue
-            code, rows = text.counted(text.lang * len(text.spelling) + text.word, np.arange(n), 1)
-            distinct = len(rows)
-            if before is None:
-                yield rows
-                total = np.bincount(text.lang, minlength=len(text.langs))
-                yield pa.RecordBatch.from_arrays([text.langs, pa.array(np.zeros(len(total), np.int32)), pa.array([""] * len(total)), pa.array(total)], names=rows.schema.names)
-            hashes, single = text.hash, code
-            passes, passed = np.ones(n, bool), np.full(n, before is not None)
+            if not missed:
+                yield text.sizes()
+                yield text.counted(np.arange(n), 1)
+            exists, hashes = np.ones(n, bool), text.hash
+            wanted = np.full(n, not missed)
             for size in range(2, longest + 1):
-                inside = passes.copy()
-                inside[passes] = _holds(known, hashes[passes])
-                passes = inside & np.append(inside[1:], False) & (text.follows if size == 2 else True)
-                if before is not None:
-                    passed[passed] = _holds(before, hashes[passed])
-                    passed = passed & np.append(passed[1:], False) & (text.follows if size == 2 else True)
-                where = np.flatnonzero(passes)
-                if not len(where):
-                    break
-                longer, codes = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-                longer[where] = _longer(hashes[where], text.hash[where + size - 1])
-                codes[where], rows = text.counted(code[where] * distinct + single[where + size - 1], where, size)
-                hashes, code = longer, codes
-                if before is not None:
-                    new = np.zeros(len(rows), bool)
-                    new[codes[where]] = ~passed[where]
-                    rows = rows.filter(pa.array(new))
-                yield rows
+                exists = _both(exists) & text.follows if size == 2 else _both(exists)
+                wanted = _either(wanted | _holds(missed.value, hashes)) if missed else _both(wanted & _holds(bits, hashes))
+                where = np.flatnonzero(wanted & exists)
+                if len(where):
+                    yield text.counted(where, size)
+                hashes = _longer(hashes, np.append(text.hash[size - 1:], np.zeros(min(n, size - 1), np.uint64)))
 
 
 def phrase_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,21 +178,16 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
 
-    def counts(of: DataFrame, size: int, known, before, enough: int) -> DataFrame:
-        found = map_batches(of, partial(count_phrases, longest=size, known=known, before=before), COUNTS)
+    def counts(of: DataFrame, size: int, enough: int, known=None, missed=None) -> DataFrame:
+        found = map_batches(of, partial(count_phrases, longest=size, known=known, missed=missed), COUNTS)
         return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where("n > 0").where((F.col("n") >= enough) | (F.col("words") == 0))
 
     parts = F.col("words").between(1, longest - 1)
-    known = _bitmap(counts(texts.sample(SAMPLE, 1), longest - 1, None, None, max(2, int(least * SAMPLE / 2))).where(parts))
-    found, before = None, None
-    while True:
-        sent = spark.sparkContext.broadcast(known)
-        new = saved(counts(texts, longest, sent, before, least), "frequent_phrases")
-        found = new if found is None else found.union(new)
-        grown = known | _bitmap(new.where(parts))
-        if (grown == known).all():
-            return found
-        before, known = sent, grown
+    share = spark.sparkContext.broadcast
+    known = _bitmap(counts(texts.sample(SAMPLE, 1), longest - 1, max(2, int(least * SAMPLE / 2))).where(parts))
+    found = saved(counts(texts, longest, least, share(known)), "frequent_phrases")
+    missed = _bitmap(found.where(parts)) & ~known
+    return found.union(saved(counts(texts, longest, least, missed=share(missed)), "frequent_phrases")) if missed.any() else found
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, longest: int = 4,

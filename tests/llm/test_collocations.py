@@ -66,7 +66,7 @@ def test_phrases_match_a_plain_count(spark, least, top):
 
 
 def test_phrases_that_the_sample_missed_are_found(spark, monkeypatch):
-    """Without any sample, each pass extends the phrases by one word until none is left."""
+    """Without any sample, the first pass finds frequent words, and the second all phrases with them."""
     monkeypatch.setattr(collocations, "SAMPLE", 0.0)
     rows = made_up(200, 6)
     found = {(r.lang, r.phrase): r.n for r in collocations.frequent_phrases(spark.createDataFrame(rows, ROWS), least=10).collect()}
