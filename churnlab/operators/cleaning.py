@@ -80,6 +80,12 @@ def standardize_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: composed(F.upper(F.btrim(F.col(f"`{c}`")))) for c in columns})
 
 
+def unpivoted(df: DataFrame, measures: list[str], *keep: str) -> DataFrame:
+    """(*keep, column_name, value) for every measure."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in measures]))
+    return df.select(*keep, pairs.alias("p")).select(*keep, "p.*")
+
+
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, n) for every non-null value of the listed string columns.
 

@@ -8,6 +8,9 @@
   latest labelled record. One enterprise account holds a large share of all lines; the
   grouping is a partial (map-side) aggregation, so that account costs one counter per task.
 * ``churn_rate_by_tenure_band``: churn rate per year in service, to see when customers leave.
+* ``lifetime_curves`` and ``lifetime_differences``: what share of customers stays beyond each month of
+  tenure, those who are still there counted rightly, and which categories stay longer than others.
+* ``bin_measures``: the ranges of each measure that best separate leaving from staying customers.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions import safe_ratio
-from churnlab.operators import cleaning
+from churnlab.operators import binning, cleaning, survival
+from churnlab.operators.splitting import keyed_split
 from churnlab.plans.modeling import study
 from churnlab.plans.profiling import extract
 from churnlab.plans.sql_fragments import LATEST, usable_predicate
-from churnlab.schema import KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns
+from churnlab.schema import KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns, numeric_measures
 
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +71,33 @@ def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("churn_rate", safe_ratio(F.col("n_churned"), F.col("n_customers")))
 
 
+def _life_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by category and tenure, from each one's latest labelled record, codes written alike."""
+    df = extract(spark, data_dir)
+    cats = categorical_columns(df.schema)
+    latest = cleaning.latest_per_key(df.where(F.col(LABEL).isin(0, 1)).select(KEY, VERSION, LABEL, "tenure_months", *cats), KEY, VERSION)
+    known = cleaning.standardize_codes(latest.where("tenure_months IS NOT NULL"), cats).withColumn("all", F.lit("all"))
+    return survival.life_table(known, [*cats, "all"], "tenure_months", LABEL)
+
+
+def lifetime_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column_name, value, tenure_months, at_risk, n_left, survival), per category and for ``all``."""
+    return survival.survival_curves(_life_table(spark, data_dir)).withColumnRenamed("time", "tenure_months")
+
+
+def lifetime_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column_name, value, n_customers, n_left, expected_left, chi_square): a log-rank test per category."""
+    return survival.compare_with_column(_life_table(spark, data_dir).where("column_name <> 'all'"))
+
+
+def bin_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column_name, bin, upper, n, n_churned, woe, iv) over each training customer's latest labelled record."""
+    df = extract(spark, data_dir)
+    measures = numeric_measures(df.schema)
+    latest = cleaning.latest_per_key(df.where(F.col(LABEL).isin(0, 1)).select(KEY, VERSION, LABEL, *measures), KEY, VERSION)
+    return binning.bin_measures(cleaning.unpivoted(keyed_split(latest, KEY).where("split = 'train'"), measures, LABEL), LABEL)
+
+
 # Expected results as SQL (DuckDB) over a view named subscriber_extract.
 
 CHURN_RATE_BY_CATEGORY_SQL = f"""

@@ -19,13 +19,13 @@ from churnlab.sources.tables import stream_source
 @pytest.fixture
 def folder(tmp_path, sf0001):
     for name in ("subscriber_extract", "extract_lines"):
-        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
 def test_neighbouring_files_are_not_read(spark, folder):
     n = spark.read.parquet(f"{folder}/subscriber_extract.parquet").where("churn IS NOT NULL").count()
-    shutil.copy(f"{folder}/subscriber_extract.parquet", f"{folder}/subscriber_extract.parquet.bak")
+    shutil.copyfile(f"{folder}/subscriber_extract.parquet", f"{folder}/subscriber_extract.parquet.bak")
     assert streams.streaming_class_distribution(spark, folder).agg(F.sum("n")).first()[0] == n
 
 
@@ -33,7 +33,7 @@ def test_a_replaced_file_is_loaded_anew(spark, folder, sf001):
     before = loading.load_extract_files(spark, folder).count()
     streams.streaming_missing_counts(spark, folder).count()
     loading.stream_load_extract_files(spark, folder).count()
-    shutil.copy(f"{sf001}/extract_lines.parquet", folder)
+    shutil.copyfile(f"{sf001}/extract_lines.parquet", f"{folder}/extract_lines.parquet")
     assert loading.load_extract_files(spark, folder).count() == loading.load_extract_files(spark, sf001).count() > before
     with pytest.raises(RuntimeError, match="replaced"):
         loading.stream_load_extract_files(spark, folder)
