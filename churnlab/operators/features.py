@@ -6,8 +6,9 @@ costs one grouped count for all dictionaries, one aggregation for the scaler and
 one for the covariance matrix.
 
 Dictionaries number values by descending count, ties by ascending code point
-(Spark's string order). They stay tables: a column is indexed by joining its
-part of the dictionary, which Spark broadcasts when the stored part is small.
+(Spark's string order). The first values of all columns are looked up together,
+without a join. Only a column with more values joins the rest of its dictionary,
+which then holds no value that many rows share.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from dataclasses import dataclass
 from functools import cached_property
 from threading import Lock
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import PCA, PCAModel, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark import StorageLevel
@@ -31,6 +33,8 @@ from churnlab.schema import ID_COLUMNS, LABEL, feature_columns, index_column
 #: The decomposition that ends a PCA fit fails if two threads of the driver run it at once.
 _PCA_FIT = Lock()
 DICTIONARY = "column_name string, value string, idx int, n bigint"
+#: Values per column that every task holds. A value beyond them has less than a 2,000th of the rows.
+FIRST_VALUES = 2_000
 
 
 def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,6 +63,8 @@ class FeatureState:
     pipeline: PipelineModel
     dictionary: DataFrame
     output: str = "features"
+    #: Whether more than one row was fitted. One row has neither deviations nor components.
+    several: bool = True
 
     @property
     def feature_names(self) -> list[str]:
@@ -76,12 +82,34 @@ class FeatureState:
         counts = self.dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
         return {r["column_name"]: r["n"] for r in counts}
 
+    @cached_property
+    def first_values(self) -> dict[str, list[str]]:
+        """The most frequent values of each categorical column, in dictionary order."""
+        found: dict[str, list[str]] = {c: [] for c in self.categorical}
+        for r in self.dictionary.where(F.col("idx") < FIRST_VALUES).orderBy("column_name", "idx").select("column_name", "value").collect():
+            found[r["column_name"]].append(r["value"])
+        return found
+
     def index(self, df: DataFrame) -> DataFrame:
         """Append ``<column>Index`` for every categorical column; a value not in the dictionary, null too, gets its size."""
+        if not self.categorical:
+            return df
+        first = self.first_values
+        known = [c for c in self.categorical if first[c]]
+        if known:
+            lookup = StringIndexerModel.from_arrays_of_labels([first[c] for c in known], known, [index_column(c) for c in known], "keep")
+            df = lookup.transform(df)
+        found = lambda c: F.col(index_column(c)) < len(first[c])  # beyond, the value was not found
+        df = df.withColumns({index_column(c): F.when(found(c), F.col(index_column(c))).otherwise(float(self.sizes[c])) if first[c] else F.lit(0.0)
+                             for c in self.categorical})
         for c in self.categorical:
-            entry = self.dictionary.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("idx").alias("_idx"))
-            index = F.coalesce("_idx", F.lit(self.sizes.get(c, 0))).cast("double")
-            df = df.join(entry, F.col(f"`{c}`") == F.col("_value"), "left").withColumn(index_column(c), index).drop("_value", "_idx")
+            if self.sizes.get(c, 0) > FIRST_VALUES:
+                rest = self.dictionary.where((F.col("column_name") == c) & (F.col("idx") >= FIRST_VALUES)).select(
+                    F.lit(-1).alias("_part"), F.col("value").alias("_value"), F.col("idx").alias("_idx"))
+                # Rows that were found match nothing, and so do those without a value; they are spread over all tasks.
+                part = F.when(found(c) | F.col(f"`{c}`").isNull(), F.pmod(F.monotonically_increasing_id(), F.lit(10_000)).cast("int")).otherwise(-1)
+                df = (df.withColumn("_at", part).join(rest, (F.col("_at") == F.col("_part")) & (F.col(f"`{c}`") == F.col("_value")), "left")
+                      .withColumn(index_column(c), F.coalesce(F.col("_idx").cast("double"), index_column(c))).drop("_at", "_part", "_value", "_idx"))
         return df
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -95,15 +123,15 @@ class FeatureState:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         store_dictionary(self.dictionary, f"{path}/dictionary")
         meta = self.dictionary.sparkSession.createDataFrame(
-            [(",".join(self.numeric), ",".join(self.categorical))],
-            "numeric string, categorical string")
+            [(",".join(self.numeric), ",".join(self.categorical), self.several)],
+            "numeric string, categorical string, several boolean")
         meta.coalesce(1).write.mode("overwrite").json(f"{path}/columns")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FeatureState":
         meta = spark.read.json(f"{path}/columns").first()
         return FeatureState(_names(meta["numeric"]), _names(meta["categorical"]), PipelineModel.load(f"{path}/pipeline"),
-                            spark.read.schema(DICTIONARY).parquet(f"{path}/dictionary"))
+                            spark.read.schema(DICTIONARY).parquet(f"{path}/dictionary"), several=meta["several"])
 
 
 def store_dictionary(dictionary: DataFrame, path: str) -> DataFrame:
@@ -121,6 +149,8 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
                  numeric: list[str] | None = None, categorical: list[str] | None = None) -> FeatureState:
     """Fit dictionaries, and unless ``scale`` is off the scaler and (if ``k``) PCA, on ``train`` only.
 
+    One row alone has no components; then only the scaler is fitted.
+
     The label and identifiers never enter the vector. Unseen categories at
     transform time get the index equal to the dictionary size.
     """
@@ -144,7 +174,8 @@ def fit_features(train: DataFrame, label: str = LABEL, exclude: tuple[str, ...]
         scaler = StandardScaler(withMean=True, withStd=True, inputCol="assembled",
                                 outputCol="scaled").fit(assembled)
         stages = state.pipeline.stages + [scaler]
-        if k:
+        state.several = assembled.limit(2).count() > 1
+        if k and state.several:
             scaled = scaler.transform(assembled)
             with _PCA_FIT:
                 pca = PCA(k=k, inputCol="scaled", outputCol="pca").fit(scaled)
@@ -174,9 +205,9 @@ def empty_stats(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def scaler_stats(spark: SparkSession, state: FeatureState) -> DataFrame:
-    """(pos, feature, mean, std) as fitted by the scaler."""
-    scaler = next(s for s in state.pipeline.stages if s.__class__.__name__ == "StandardScalerModel")
-    rows = [(i, n, float(m), float(d)) for i, (n, m, d) in
+    """(pos, feature, mean, std) as fitted by the scaler; std is null below 2 rows."""
+    scaler = state.stage(StandardScalerModel)
+    rows = [(i, n, float(m), float(d) if state.several else None) for i, (n, m, d) in
             enumerate(zip(state.feature_names, scaler.mean.toArray(), scaler.std.toArray()))]
     return spark.createDataFrame(rows, "pos int, feature string, mean double, std double")
 
@@ -184,14 +215,14 @@ def scaler_stats(spark: SparkSession, state: FeatureState) -> DataFrame:
 def explained_variance(spark: SparkSession, state: FeatureState) -> DataFrame:
     """(component, ratio): each kept component's share of the total variance."""
     pca = state.stage(PCAModel)
-    rows = [(i + 1, float(v)) for i, v in enumerate(pca.explainedVariance.toArray())]
+    rows = [(i + 1, float(v)) for i, v in enumerate(pca.explainedVariance.toArray())] if pca else []
     return spark.createDataFrame(rows, "component int, ratio double")
 
 
 def components(spark: SparkSession, state: FeatureState) -> DataFrame:
     """(component, pos, feature, loading) of the fitted principal components."""
     pca = state.stage(PCAModel)
-    pc = pca.pc.toArray()
+    pc = pca.pc.toArray() if pca else np.zeros((0, 0))
     rows = [(j + 1, i, state.feature_names[i], float(pc[i, j]))
             for j in range(pc.shape[1]) for i in range(pc.shape[0])]
     return spark.createDataFrame(rows, "component int, pos int, feature string, loading double")

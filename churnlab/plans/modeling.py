@@ -44,22 +44,20 @@ def finite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.finite_features(clean_rows(spark, data_dir))
 
 
-def table_state(spark: SparkSession, data_dir: str, finite: bool, scale: bool = False,
-                k: int | None = None) -> tuple[DataFrame, fe.FeatureState]:
+def table_state(spark: SparkSession, data_dir: str, finite: bool) -> tuple[DataFrame, fe.FeatureState]:
     """Rows and feature state fitted on the whole table, saved once and shared by the jobs below.
 
-    The rows are those that ``drop_missing`` keeps, with ``finite`` only those with finite features.
-    Dictionaries are always fitted, the scaler and ``k`` components only where asked for.
+    The rows are those that ``drop_missing`` keeps. With ``finite``, they are only those with finite features,
+    and the scaler and 30 components are fitted beside the dictionaries.
     """
     rows = finite_rows(spark, data_dir) if finite else clean_rows(spark, data_dir)
     path = table_path(data_dir, EXTRACT)
-    folder = workspace.stable_dir(spark, "table_features", path, workspace.fingerprint(spark, path),
-                                  STATE_FORMAT, f"finite={finite} scale={scale} k={k}")
+    folder = workspace.stable_dir(spark, "table_features", path, workspace.fingerprint(spark, path), STATE_FORMAT, f"finite={finite}")
 
     def build() -> fe.FeatureState:
         if workspace.is_done(spark, folder):
             return fe.FeatureState.load(spark, folder)
-        state = fe.fit_features(rows, k=k, scale=scale)
+        state = fe.fit_features(rows, k=30, scale=finite)
         state.save(folder)
         workspace.mark_done(spark, folder)
         return state
@@ -91,36 +89,36 @@ def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = finite_rows(spark, data_dir)
     if rows.isEmpty():
         return fe.empty_stats(spark, feature_names(rows.schema))
-    rows, state = table_state(spark, data_dir, finite=True)
-    return fe.vector_stats(state.transform(rows), "assembled", state.feature_names)
+    return fe.scaler_stats(spark, table_state(spark, data_dir, finite=True)[1])
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "customer_id bigint, extracted_at timestamp, scaled array<double>")
-    rows, state = table_state(spark, data_dir, finite=True, scale=True)
+    rows, state = table_state(spark, data_dir, finite=True)
     return as_arrays(state.transform(rows), "scaled").select(KEY, VERSION, "scaled")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "component int, ratio double")
-    _, state = table_state(spark, data_dir, finite=True, scale=True, k=30)
-    return fe.explained_variance(spark, state)
+    return fe.explained_variance(spark, table_state(spark, data_dir, finite=True)[1])
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "component int, pos int, feature string, loading double")
-    _, state = table_state(spark, data_dir, finite=True, scale=True, k=30)
-    return fe.components(spark, state)
+    return fe.components(spark, table_state(spark, data_dir, finite=True)[1])
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer_id, extracted_at, pca); a single record has no components to project on."""
+    nothing = "customer_id bigint, extracted_at timestamp, pca array<double>"
     if finite_rows(spark, data_dir).isEmpty():
-        return _no_rows(spark, "customer_id bigint, extracted_at timestamp, pca array<double>")
-    rows, state = table_state(spark, data_dir, finite=True, scale=True, k=30)
-    return as_arrays(state.transform(rows), "pca").select(KEY, VERSION, "pca")
+        return _no_rows(spark, nothing)
+    rows, state = table_state(spark, data_dir, finite=True)
+    projected = state.transform(rows)
+    return as_arrays(projected, "pca").select(KEY, VERSION, "pca") if "pca" in projected.columns else _no_rows(spark, nothing)
 
 
 # Splits ----------------------------------------------------------------------------------
@@ -178,9 +176,7 @@ def train_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     s = study(spark, data_dir)
     if s.train.isEmpty():
         return fe.empty_stats(spark, feature_names(s.table.schema))
-    state = fe.fit_features(s.train, s.label, s.exclude, scale=False,
-                            numeric=numeric_measures(s.table.schema), categorical=categorical_columns(s.table.schema))
-    return fe.vector_stats(state.transform(s.train), "assembled", state.feature_names)
+    return fe.scaler_stats(spark, s.features)
 
 
 def train_pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from churnlab.operators.splitting import keyed_split
 from churnlab.schema import ID_COLUMNS, KEY, LABEL, VERSION, feature_columns
 
 # Part of the saved-state key: bump when the fitted state's meaning changes.
-STATE_FORMAT = f"{__version__}-5"
+STATE_FORMAT = f"{__version__}-6"
 
 
 class TrainingDataError(ValueError):

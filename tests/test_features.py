@@ -41,6 +41,16 @@ def test_large_dictionary_is_numbered_over_many_tasks(spark):
     assert got == {c: i for i, c in enumerate(codes)}
 
 
+def test_values_beyond_the_first_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(fe, "FIRST_VALUES", 2)
+    values = ["a"] * 9 + ["b"] * 5 + ["c", "c", "c", "d", "d", ""]
+    df = spark.createDataFrame([(v, w, 1.0) for v, w in zip(values, "xy" * 10)], "v string, w string, m double").withColumn("y", F.lit(0))
+    state = fe.fit_features(df, label="y", exclude=(), scale=False)
+    rows = spark.createDataFrame([(v, v) for v in ["a", "b", "c", "d", "", "new", None, "x", "y"]], "v string, w string")
+    got = {r["v"]: (r["vIndex"], r["wIndex"]) for r in state.index(rows).collect()}
+    assert got == {"a": (0, 2), "b": (1, 2), "c": (2, 2), "d": (3, 2), "": (4, 2), "new": (5, 2), None: (5, 2), "x": (5, 0), "y": (5, 1)}
+
+
 def test_scaler_constant_feature(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
     state = fe.fit_features(df.withColumn("y", F.lit(0)), label="y", exclude=(), k=None)
