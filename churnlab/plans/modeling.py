@@ -219,6 +219,11 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def explain_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer_id, split, margin, score, base, contributions): how much each feature raises or lowers each churn score."""
+    return study(spark, data_dir).explained()
+
+
 def score_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn scores for the subscribers of delivered CSV files, labelled or not, by the study's saved model.
 

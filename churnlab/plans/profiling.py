@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab import workspace
-from churnlab.operators import cleaning, profile
+from churnlab.operators import cleaning, gaps, profile
 from churnlab.operators.snapshots import SnapshotTable
 from churnlab.schema import KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns, is_float
 from churnlab.sources import tables
@@ -43,6 +43,11 @@ def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_summary(extract(spark, data_dir))
 
 
+def missing_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column_names, n_columns, n, expected, lift): sets of columns that go missing in the same records."""
+    return gaps.missing_sets(extract(spark, data_dir))
+
+
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_report(spark, extract(spark, data_dir), LABEL)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from churnlab import __version__, workspace
 from churnlab.functions import safe_ratio
 from churnlab.operators import cleaning, evaluation as ev, features as fe, models
+from churnlab.operators.explanation import explain, read_leaves
 from churnlab.operators.splitting import keyed_split
 from churnlab.schema import ID_COLUMNS, KEY, LABEL, VERSION, feature_columns
 
@@ -122,6 +123,27 @@ class ChurnStudy:
             return fitted
         return workspace.remember(self.spark, path, build)
 
+    def explained(self) -> DataFrame:
+        """(key, split, margin, score, base, contributions): boosted trees on the features themselves, and each one's part in a score.
+
+        The features are neither scaled nor reduced, so that a contribution belongs to a column. The trees are
+        saved with the dictionaries that number their categories, and the result as a table.
+        """
+        path = f"{self.state_dir}/explained"
+        self.check_training_rows()
+        rows = self.features.transform(self.usable).select(self.key, "split", F.col("assembled").alias("features"), F.col(self.label).cast("int").alias("label"))
+        if not workspace.is_done(self.spark, path):
+            models.fit_classifier(rows.where(F.col("split") == "train"), "gbt", seed=self.seed).write().overwrite().save(f"{path}/model")
+            fe.store_dictionary(self.features.dictionary, f"{path}/dictionary")
+            workspace.mark_done(self.spark, path)
+        model = models.load_model("gbt", f"{path}/model")
+
+        def build() -> DataFrame:
+            margin = vector_to_array("rawPrediction")[1]
+            scored = model.transform(rows).select(self.key, "split", margin.alias("margin"), (1 / (1 + F.exp(-2 * margin))).alias("score"), vector_to_array("features").alias("features"))
+            return explain(scored, read_leaves(self.spark, f"{path}/model", list(model.treeWeights)), "features").drop("features")
+        return workspace.written_table(self.spark, f"{path}/contributions", build)
+
     # Outputs ------------------------------------------------------------------------------
 
     def predictions(self, kind: str, split: str | None = "test") -> DataFrame:
