@@ -29,6 +29,11 @@ BSD_USE = ("redistribution and use in source and binary forms with or without mo
 BSD_SOURCE = ("redistributions of source code must retain the above copyright notice this list of conditions and"
               " the following disclaimer")
 
+def free_software(what: str, name: str, version: str) -> str:
+    return (f"this {what} is free software you can redistribute it and or modify it under the terms of the gnu {name} as published"
+            f" by the free software foundation either version {version} of the license or at your option any later version")
+
+
 #: Identifier -> normalised sentence. Those that a colon joins are also known as one.
 SENTENCES = {
     "all-rights": "all rights reserved",
@@ -53,6 +58,19 @@ SENTENCES = {
     "gpl-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the"
                         " gnu general public license as published by the free software foundation either version 3 of"
                         " the license or at your option any later version",
+    "gpl2-redistribute": free_software("program", "general public license", "2"),
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "lgpl21-redistribute": free_software("library", "lesser general public license", "2 1"),
+    "lgpl21-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-redistribute": free_software("program", "lesser general public license", "3"),
+    "lgpl3-library": free_software("library", "lesser general public license", "3"),
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-redistribute": free_software("program", "affero general public license", "3"),
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "mpl-form": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-title": "mozilla public license version 2 0",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
+                 " granted provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-use": BSD_USE,
     "bsd-source": BSD_SOURCE,
     "bsd-use-and-source": f"{BSD_USE} 1 {BSD_SOURCE}",
@@ -88,9 +106,48 @@ RULES = [
     ("CC-BY-NC-4.0", "restricted", ("cc-by-nc",)),
     ("CC-BY-NC-4.0", "restricted", ("cc-by-nc-work",)),
     ("CC0-1.0", "permissive", ("cc0",)),
+    ("GPL-2.0-or-later", "copyleft", ("gpl2-redistribute",)),
+    ("GPL-2.0", "copyleft", ("gpl2-title",)),
+    ("LGPL-2.1-or-later", "copyleft", ("lgpl21-redistribute",)),
+    ("LGPL-2.1", "copyleft", ("lgpl21-title",)),
+    ("LGPL-3.0-or-later", "copyleft", ("lgpl3-redistribute",)),
+    ("LGPL-3.0-or-later", "copyleft", ("lgpl3-library",)),
+    ("LGPL-3.0", "copyleft", ("lgpl3-title",)),
+    ("AGPL-3.0-or-later", "copyleft", ("agpl3-redistribute",)),
+    ("AGPL-3.0", "copyleft", ("agpl3-title",)),
+    ("MPL-2.0", "copyleft", ("mpl-form",)),
+    ("MPL-2.0", "copyleft", ("mpl-title",)),
+    ("ISC", "permissive", ("isc-grant",)),
     ("Proprietary", "restricted", ("all-rights",)),
 ]
 
+#: Creative Commons terms: their short name, class and words in a notice.
+CC_TERMS = [
+    ("BY", "permissive", "attribution"),
+    ("BY-SA", "copyleft", "attribution sharealike"),
+    ("BY-NC", "restricted", "attribution noncommercial"),
+    ("BY-ND", "restricted", "attribution noderivatives"),
+    ("BY-NC-SA", "restricted", "attribution noncommercial sharealike"),
+    ("BY-NC-ND", "restricted", "attribution noncommercial noderivatives"),
+]
+#: Their versions, and what a notice calls each.
+CC_VERSIONS = {"2.0": "generic", "2.5": "generic", "3.0": "unported", "4.0": "international"}
+for _version, _called in CC_VERSIONS.items():
+    for _short, _class, _words in CC_TERMS:
+        _id, _number = f"cc-{_short}-{_version}".lower().replace(".", ""), _version.replace(".", " ")
+        for _form, _sentence in (("short", f"licensed under cc {_short.lower().replace('-', ' ')} {_number}"),
+                                 ("work", f"this work is licensed under a creative commons {_words} {_number} {_called} license")):
+            if _sentence not in SENTENCES.values():
+                SENTENCES[f"{_id}-{_form}"] = _sentence
+                RULES.insert(-1, (f"CC-{_short}-{_version}", _class, (f"{_id}-{_form}",)))
+# A licence may also be named by its identifier alone, in a line of its own.
+for _name, _class in dict.fromkeys((name, kind) for name, kind, _ in RULES[:-1] if name != "BSD") | {("BSD-2-Clause", "permissive"): None, ("BSD-3-Clause", "permissive"): None}:
+    _id = f"spdx-{_name}".lower().replace(".", "")
+    SENTENCES[_id] = "spdx license identifier " + re.sub("[^a-z0-9]+", " ", _name.lower())
+    RULES.insert(-1, (_name, _class, (_id,)))
+#: What says nothing where a licence grants open use: the usual BSD header has "All rights reserved", too.
+UNLESS_OPEN = "Proprietary"
+
 
 def normalised(text: Column) -> Column:
     """Lower-case letters and digits, everything else one space, with a line feed between spaces where a line or sentence ends."""
@@ -112,7 +169,8 @@ def scan(docs: DataFrame, text: str = "text", into: str = "licenses",
     """``docs`` with the array column ``into``: struct(license, class) of every rule that matches, each licence once.
 
     The rule book is written by hand and part of the plan, so nothing is shuffled or broadcast and a
-    document's rows, ties and repeats never meet. A null or empty text, or one without a known
+    document's rows, ties and repeats never meet. "All rights reserved" counts only where no permissive or
+    copyleft licence is stated. A null or empty text, or one without a known
     sentence, has an empty array. Other columns pass through; ``into`` must not be one of them.
     """
     known = SENTENCES if sentences is None else sentences
@@ -121,8 +179,11 @@ def scan(docs: DataFrame, text: str = "text", into: str = "licenses",
     in_order = lambda need: F.col(ids).rlike("".join(f" {x} .*" if i == 0 else f"(?<= ){x} .*" for i, x in enumerate(need)))
     matches = F.array(*[F.when(in_order(need), F.struct(F.lit(name).alias("license"), F.lit(kind).alias("class")))
                         for name, kind, need in rules])
+    stated = F.array_distinct(F.array_compact(matches))
+    open_ = lambda found: F.exists(found, lambda x: x["class"].isin("permissive", "copyleft"))
     return (docs.withColumn(ids, F.concat(F.lit(" "), F.array_join(known_in(F.col(f"`{text}`"), known), " "), F.lit(" ")))
-            .withColumn(into, F.array_distinct(F.array_compact(matches))).drop(ids))
+            .withColumn(into, stated).drop(ids)
+            .withColumn(into, F.when(open_(into), F.filter(into, lambda x: x["license"] != UNLESS_OPEN)).otherwise(F.col(into))))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
