@@ -85,6 +85,12 @@ class LineField:
     weights: np.ndarray
     moves: np.ndarray
 
+    @classmethod
+    def untrained(cls) -> LineField:
+        """A field that knows nothing: every text scores 0.5."""
+        size = lines_in(pa.array([""])).looks.shape[1]
+        return cls(np.zeros(size), np.ones(size), np.zeros(size + 1), np.zeros((2, 2)))
+
     def evidence(self, looks: np.ndarray) -> np.ndarray:
         return np.clip((looks - self.mean) / self.spread, -8, 8) @ self.weights[1:] + self.weights[0]
 
@@ -165,11 +171,15 @@ def score_documents(docs: DataFrame, field: LineField, into: str, text: str = "t
 
 
 def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and verdict for every document. A quarter of the doc_ids is held out and never trained on."""
+    """Score and verdict for every document. A quarter of the doc_ids is held out and never trained on.
+
+    Without labelled documents every score is 0.5; without documents there are no rows.
+    """
     docs = documents(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = read_named(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out & F.col("quality").isin(0, 1))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    field = train(docs.join(F.broadcast(chosen), "doc_id"))  # SAMPLE rows at most
+    known = docs.join(F.broadcast(chosen), "doc_id")  # SAMPLE rows at most
+    field = LineField.untrained() if known.isEmpty() else train(known)
     scored = score_documents(docs, field, "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
