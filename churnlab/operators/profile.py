@@ -97,7 +97,8 @@ def profile_report(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
     entries = [entry("shape", F.lit("rows"), F.col("n")), entry("class", F.col("label"), F.col("n")),
                *[entry("missing", F.lit(f.name), F.col(f"m{i}")) for i, f in enumerate(df.schema.fields)]]
-    sums = (by_label.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("item IS NOT NULL")
+    none = spark.createDataFrame([("shape", "rows", 0, 0)], "section string, item string, n bigint, rows bigint")  # for a table without rows
+    sums = (by_label.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("item IS NOT NULL").union(none)
             .groupBy("section", "item").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
             .where("section <> 'missing' OR n > 0"))
     pct = F.when(F.col("section") == "missing", round_half_even(safe_ratio(F.col("n") * F.lit(100), F.col("rows")), 1))

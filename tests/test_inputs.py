@@ -75,6 +75,22 @@ def test_one_complete_record_can_be_scaled(spark, folder, tmp_path):
     assert modeling.standard_scale(spark, one).first()["scaled"] == [0.0] * 95
 
 
+def test_tables_without_rows(spark, folder, tmp_path):
+    lines = spark.read.parquet(f"{folder}/extract_lines.parquet")
+    lines.limit(0).write.parquet(f"{tmp_path}/none/extract_lines.parquet")
+    profiling.extract(spark, folder).limit(0).write.parquet(f"{tmp_path}/none/subscriber_extract.parquet")
+    none = f"{tmp_path}/none"
+    scanned = loading.scan_csv_inferred(spark, none)
+    assert scanned.columns == [*SUBSCRIBER_SCHEMA.fieldNames(), "file_name"] and scanned.isEmpty()
+    shape = profiling.profile_extract(spark, none).where("section = 'shape'").select("item", "n").collect()
+    assert sorted(map(tuple, shape)) == [("columns", 100), ("rows", 0)]
+    for job in (churn_reports.lifetime_curves, churn_reports.lifetime_differences, churn_reports.bin_measures, profiling.missing_together):
+        assert job(spark, none).isEmpty()
+    # Made-up delivery: only files without a header line.
+    lines.where("file_name LIKE '%_nohdr.csv'").write.parquet(f"{tmp_path}/plain/extract_lines.parquet")
+    assert loading.scan_csv_inferred(spark, f"{tmp_path}/plain").columns[:4] == SUBSCRIBER_SCHEMA.fieldNames()[:4]
+
+
 def test_a_leading_comma_is_an_empty_field(spark):
     line = spark.createDataFrame([(",a,b",), ('"x,y",,',), ("",)], "line string")
     assert [r[0] for r in line.select(xf.split_fields(F.col("line"))).collect()] == [["", "a", "b"], ['"x,y"', "", ""], [""]]
