@@ -158,6 +158,29 @@ def test_fuzzy_passages(spark):
     assert fuzzy_passages.shared_passages(df.where(F.lit(False))).count() == 0
 
 
+@pytest.mark.parametrize("change", ["parts", "replaced", "inserted", "dropped"])
+def test_changed_passages_are_found(spark, change):
+    """Made-up passages of 60 to 80 words between other text: built from parts that occur earlier, or edited."""
+    rng, docs, want = random.Random(8), [], set()
+    for i in range(0, 160, 4):
+        one = text_of(rng, 30 if change == "parts" else 40).split()
+        other = text_of(rng, len(one)).split()
+        passage = one + other
+        copy = list(passage)
+        if change == "replaced":
+            copy[3::8] = text_of(rng, len(copy[3::8])).split()
+        elif change == "inserted":
+            copy.insert(rng.randint(5, 55), "new")
+        elif change == "dropped":
+            del copy[rng.randint(5, 55)]
+        first = [one, other] if change == "parts" else [[], []]
+        texts = [text_of(rng, 40) + " " + " ".join(words) + " " + text_of(rng, 40) for words in (*first, passage, copy)]
+        docs += [(i + k, t, "s") for k, t in enumerate(texts)]
+        want.add((i + 3, i + 2))
+    found = {(r.doc_id, r.partner_id) for r in fuzzy_passages.shared_passages(spark.createDataFrame(docs, DOCS)).collect()}
+    assert found <= want and len(found) >= 0.9 * len(want)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(100):
