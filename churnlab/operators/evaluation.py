@@ -91,6 +91,14 @@ def _bucket_of(bounds: Column, score: Column, length: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
 
 
+def in_ranges(df: DataFrame, column: str, into: str) -> DataFrame:
+    """``df`` with the number of a range of ``column``, ascending, about POINTS_PER_RANGE rows each."""
+    ranges = 2 + df.count() // POINTS_PER_RANGE
+    bounds = df.agg(F.percentile_approx(column, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
+    place = _bucket_of(F.array(*map(F.lit, bounds)), F.col(column), len(bounds)) if bounds else F.lit(0)
+    return df.withColumn(into, place)
+
+
 def range_count(pts: DataFrame) -> int:
     """Quantile ranges needed so that no range of the largest group exceeds POINTS_PER_RANGE."""
     largest = pts.groupBy("g").count().agg(F.max("count")).first()[0] or 0
