@@ -59,12 +59,16 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
             .where(F.col("_latest_rank") == 1).drop("_latest_rank"))
 
 
+def is_usable_row(schema: T.StructType, label: str = LABEL, exclude: tuple[str, ...] = ID_COLUMNS) -> Column:
+    """True when the label and every feature column are present, non-NaN and finite; never null."""
+    numeric, cats = feature_columns(schema, label, exclude)
+    return all_usable([schema[c] for c in [label] + numeric + cats], finite=True)
+
+
 def usable_rows(df: DataFrame, label: str = LABEL,
                 exclude: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
     """Rows whose label and every feature column are present, non-NaN and finite."""
-    numeric, cats = feature_columns(df.schema, label, exclude)
-    fields = [df.schema[c] for c in [label] + numeric + cats]
-    return df.where(all_usable(fields, finite=True))
+    return df.where(is_usable_row(df.schema, label, exclude))
 
 
 def standardize_codes(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab import workspace
+from churnlab.functions import is_usable_value
 from churnlab.operators.cleaning import value_counts
 from churnlab.schema import ID_COLUMNS, LABEL, feature_columns, index_column
 
@@ -90,6 +91,23 @@ class FeatureState:
             found[r["column_name"]].append(r["value"])
         return found
 
+    @cached_property
+    def means(self) -> dict[str, float]:
+        """Mean of each measure over the fitted rows."""
+        return dict(zip(self.numeric, map(float, self.stage(StandardScalerModel).mean.toArray())))
+
+    def fill(self, df: DataFrame, into: str) -> DataFrame:
+        """``df`` with its gaps closed by what is usual in the fitted rows; ``into`` counts a row's gaps.
+
+        A null, NaN or infinite measure becomes the mean, a null category the most frequent value. All
+        measures become doubles, so that a mean stays exact.
+        """
+        usable = {c: is_usable_value(df.schema[c], finite=True) for c in self.numeric + self.categorical}
+        filled = {c: F.when(usable[c], F.col(f"`{c}`").cast("double")).otherwise(self.means[c]) for c in self.numeric}
+        filled |= {c: F.coalesce(f"`{c}`", F.lit(self.first_values[c][0])) for c in self.categorical}
+        gaps = F.size(F.filter(F.array(*usable.values()), lambda present: ~present))
+        return df.withColumns({into: gaps, **filled})
+
     def index(self, df: DataFrame) -> DataFrame:
         """Append ``<column>Index`` for every categorical column; a value not in the dictionary, null too, gets its size."""
         if not self.categorical:

@@ -10,6 +10,7 @@
 * ``churn_rate_by_tenure_band``: churn rate per year in service, to see when customers leave.
 * ``lifetime_curves`` and ``lifetime_differences``: what share of customers stays beyond each month of
   tenure, those who are still there counted rightly, and which categories stay longer than others.
+* ``account_revenue_at_risk``: billing accounts by the monthly revenue expected to leave with their lines.
 * ``bin_measures``: the ranges of each measure that best separate leaving from staying customers.
 """
 
@@ -18,8 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.functions import safe_ratio
+from churnlab import workspace
+from churnlab.functions import is_finite_number, safe_ratio
 from churnlab.operators import binning, cleaning, survival
+from churnlab.operators.ranking import ranked
 from churnlab.operators.splitting import keyed_split
 from churnlab.plans.modeling import study
 from churnlab.plans.profiling import extract
@@ -98,6 +101,27 @@ def bin_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.bin_measures(cleaning.unpivoted(keyed_split(latest, KEY).where("split = 'train'"), measures, LABEL), LABEL)
 
 
+def account_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(account_id, n_lines, revenue, expected_leavers, revenue_at_risk, rank) per billing account.
+
+    Every customer counts, with the account and revenue of its latest record; unknown revenue is taken
+    as the mean of the training rows. A known label never replaces the churn probability.
+    """
+    s = study(spark, data_dir)
+    df = extract(spark, data_dir)
+    if df.isEmpty():
+        return spark.createDataFrame([], "account_id bigint, n_lines bigint, revenue double, expected_leavers double, revenue_at_risk double, rank bigint")
+    latest = cleaning.latest_per_key(df.select(KEY, "account_id", VERSION, "rev_avg"), KEY, VERSION)
+    revenue = F.when(is_finite_number(df.schema["rev_avg"]), F.col("rev_avg")).otherwise(s.features.means["rev_avg"])
+    scores = s.score_all().select(KEY, "score").unionByName(s.score_incomplete().select(KEY, "score"))
+    accounts = (latest.select(KEY, "account_id", revenue.alias("revenue")).join(scores, KEY).groupBy("account_id")
+                .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("revenue").alias("revenue"), F.sum("score").alias("expected_leavers"),
+                     F.sum(F.col("score") * F.col("revenue")).alias("revenue_at_risk")))
+    path = workspace.fresh_dir(spark, "account_revenue_at_risk")
+    ranked(accounts, "rank", F.desc("revenue_at_risk"), "account_id").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Expected results as SQL (DuckDB) over a view named subscriber_extract.
 
 CHURN_RATE_BY_CATEGORY_SQL = f"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlab import workspace
 from churnlab.operators import cleaning, features as fe, models
-from churnlab.operators.splitting import keyed_split, random_side
+from churnlab.operators.splitting import keyed_split, random_side, stratified_split
 from churnlab.plans.loading import LINES
 from churnlab.plans.profiling import EXTRACT, extract
 from churnlab.plans.study import STATE_FORMAT, ChurnStudy, as_arrays
@@ -148,6 +148,12 @@ def split_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.groupBy("split", F.col(LABEL).alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def stratified_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer_id, label, split): 70 % of the usable subscribers of each class, to the row, are for training."""
+    rows = study(spark, data_dir).usable.select(KEY, F.col(LABEL).alias("label"))
+    return stratified_split(rows, KEY, "label")
+
+
 # Leak-free study -------------------------------------------------------------------------
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +265,11 @@ def score_current_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return study(spark, data_dir).score_all("logistic")
 
 
+def score_incomplete_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer_id, n_filled, score, prediction) of the subscribers whose latest record is incomplete."""
+    return study(spark, data_dir).score_incomplete("logistic")
+
+
 def replay_original_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original study's order, kept for comparison with the leak-free study.
 
@@ -317,3 +328,11 @@ GROUP BY s.split
 SPLIT_CLASS_DISTRIBUTION_SQL = f"""
 SELECT split, churn AS label, count(*) AS n FROM ({USABLE}) GROUP BY split, churn
 """
+
+STRATIFIED_TRAIN_TEST_SPLIT_SQL = f"""
+WITH r AS (SELECT customer_id, churn AS label,
+                  row_number() OVER (PARTITION BY churn ORDER BY md5('42:' || customer_id)) AS place,
+                  count(*) OVER (PARTITION BY churn) AS n
+           FROM ({USABLE}))
+SELECT customer_id, label, CASE WHEN place <= floor(n * CAST(0.7 AS DOUBLE) + 0.5) THEN 'train' ELSE 'test' END AS split FROM r
+"""

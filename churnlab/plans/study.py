@@ -191,6 +191,21 @@ class ChurnStudy:
         scores.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def score_incomplete(self, kind: str = "logistic") -> DataFrame:
+        """(key, n_filled, score, prediction) of the customers whom ``score_all`` leaves out, written keyed by customer.
+
+        Their latest record lacks a value. The gaps are filled from the saved features, which these rows never
+        change; a missing label is no gap.
+        """
+        latest = cleaning.latest_per_key(self.table, self.key, self.version)
+        rows = latest.where(~cleaning.is_usable_row(latest.schema, self.label, self.exclude))
+        if rows.isEmpty():
+            return rows.select(self.key, *[F.lit(None).cast(t).alias(c) for c, t in [("n_filled", "int"), ("score", "double"), ("prediction", "double")]])
+        filled = self.features.transform(self.features.fill(rows, "n_filled")).select(self.key, "n_filled", "features")
+        path = f"{self.state_dir}/scores/incomplete-{kind}-{workspace.fresh_name('s')}"
+        models.predict(self.model(kind), filled, kind).select(self.key, "n_filled", "score", "prediction").write.parquet(path)
+        return self.spark.read.parquet(path)
+
 
 def as_arrays(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     return df.withColumn(name or column, vector_to_array(F.col(column)))
