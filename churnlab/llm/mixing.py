@@ -4,7 +4,8 @@ The mix is a schedule of slots. Slot ``j`` goes to the source in whose share of
 the golden-ratio point ``frac(j * phi)`` falls, so every stretch of the schedule, not only its
 whole, has nearly the target proportions. A source's slots are numbered in order, and its n-th slot
 takes its n-th block: the source's documents in shuffled order, cut into blocks of equal word
-count. When the blocks are used up, the next pass over the source begins, up to MAX_REPEATS.
+count. When the blocks are used up, the next pass over the source begins, up to MAX_REPEATS. Documents are taken whole, so a small
+source with long documents may end far from its target; shorter documents then make up for it.
 
 The order of a source's documents follows from a hash. Running word counts are summed in two
 steps, within a stretch of the hash range and over the stretches, so a source that holds most of
@@ -13,6 +14,7 @@ the corpus is spread over many tasks.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ SLOTS = 1 << 20
 STRETCHES = 1 << 12
 GOLDEN = 0.6180339887498949
 CELLS = 1 << 10
+#: A source that misses its target by more than this share is brought nearer with shorter documents.
+NEAR = 0.005
+#: Words of documents to choose from, as a multiple of the words missing.
+CHOICE = 100
 
 
 def targets(sizes: DataFrame) -> DataFrame:
@@ -68,6 +74,35 @@ def schedule(goals: DataFrame, n_slots: int) -> DataFrame:
     return slots.select("slot", "source", (F.row_number().over(W.partitionBy("source").orderBy("slot")) - 1).alias("turn"))
 
 
+def near_targets(taken: DataFrame, goals: DataFrame) -> DataFrame:
+    """``taken`` (row, source, size, place, times) with the sources that miss their target brought nearer.
+
+    Documents no longer than what is missing are taken once more in shuffled order, each if it still fits; if
+    too much was taken, such documents are taken once less. A source misses its target by half a document or
+    a few slots, so the documents chosen from, up to CHOICE times as much, are few at any size of the corpus.
+    """
+    words = taken.groupBy(F.col("source").alias("source_")).agg(F.sum(F.col("size") * F.col("times")).alias("words"))
+    gaps = (goals.join(words, F.col("source").eqNullSafe(F.col("source_")))
+            .withColumn("gap", F.round(F.col("target") - F.col("words")).cast("long"))
+            .where(F.abs("gap") > NEAR * F.col("target")).select("source_", "gap", "source_size"))
+    free = F.when(F.col("gap") > 0, F.col("times") < MAX_REPEATS).otherwise(F.col("times") > 0)
+    drawn = F.abs(F.xxhash64("place") / F.lit(2.0 ** 63)) < CHOICE * F.abs("gap") / F.col("source_size")
+    choice = (taken.join(gaps, F.col("source").eqNullSafe(F.col("source_"))).where(free & drawn & F.col("size").between(1, F.abs("gap")))
+              .select("source", "gap", "row", "size", "place"))
+
+    def fit(docs: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values(["place", "row"])
+        left, step, chosen = abs(int(docs.gap.iloc[0])), 1 if docs.gap.iloc[0] > 0 else -1, []
+        for row, size in zip(docs.row, docs["size"]):
+            if size <= left:
+                left -= size
+                chosen.append(row)
+        return pd.DataFrame({"row_": chosen, "step": step})
+    changes = choice.groupBy("source").applyInPandas(fit, "row_ bigint, step int")
+    return (taken.join(changes, F.col("row") == F.col("row_"), "left")
+            .withColumn("times", F.col("times") + F.coalesce("step", F.lit(0))).drop("row_", "step"))
+
+
 def size_up(docs: DataFrame, into: str, text: str = "text") -> DataFrame:
     """Adds the struct column ``into``: the document's size in words and its place in the shuffled order.
 
@@ -82,7 +117,7 @@ def mix(sized: DataFrame, into: str, source: str = "source") -> DataFrame:
 
     ``times`` says how often the mix takes the document, 0 to MAX_REPEATS. A document belongs to the
     block its middle word falls in, so a source's taken words miss its target by half a document and a
-    slot at most. Documents without words take no room. A null source is a source of its own; an empty
+    few slots at most, and by less where ``near_targets`` finds shorter documents. Documents without words take no room. A null source is a source of its own; an empty
     table gives an empty mix; other columns pass through.
     """
     row = unused_name(sized, "row")
@@ -99,14 +134,15 @@ def mix(sized: DataFrame, into: str, source: str = "source") -> DataFrame:
     within = F.sum("size").over(W.partitionBy("source", "stretch").orderBy("place", "row").rowsBetween(W.unboundedPreceding, 0))
     placed = (slim.withColumn("within", within - F.col("size") / 2)
               .join(stretches, F.col("source").eqNullSafe(F.col("source_")) & (F.col("stretch") == F.col("stretch_")))
-              .select("row", "source", F.floor((F.col("before") + F.col("within")) / slot_words).alias("block")))
+              .select("row", "source", "size", "place", F.floor((F.col("before") + F.col("within")) / slot_words).alias("block")))
 
     blocks = goals.withColumn("n_blocks", F.ceil(F.col("source_size") / slot_words)).withColumnRenamed("source", "source_")
     turns = (schedule(goals, total // slot_words).join(blocks, F.col("source").eqNullSafe(F.col("source_")))
              .where(F.col("turn") < MAX_REPEATS * F.col("n_blocks"))
              .groupBy("source_", (F.col("turn") % F.col("n_blocks")).alias("block_")).agg(F.count("*").alias("times")))
-    taken = (placed.join(turns, F.col("source").eqNullSafe(F.col("source_")) & (F.col("block") == F.col("block_")), "left")
-             .select(F.col("row").alias(row), "source", F.coalesce("times", F.lit(0)).alias("times")))
+    taken = saved(placed.join(turns, F.col("source").eqNullSafe(F.col("source_")) & (F.col("block") == F.col("block_")), "left")
+                  .select("row", "source", "size", "place", F.coalesce("times", F.lit(0)).alias("times")), "mixing")
+    taken = near_targets(taken, goals).select(F.col("row").alias(row), "source", "times")
     goals = goals.withColumnRenamed("source", "source_")
     answer = (taken.join(goals, F.col("source").eqNullSafe(F.col("source_")))
               .select(row, F.struct("source_size", "target", "times").alias(row + "mix")))

@@ -57,6 +57,15 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_documents(df.limit(0)).count() == 0
 
 
+def test_shorter_documents_make_up_for_long_ones(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(["w"] * (3_000 if i % 20 == 0 else rng.randint(20, 200))), f"s{i % 3}") for i in range(240)]
+    rows.append((240, None, "s0"))
+    mixed = mixing.mix(mixing.size_up(spark.createDataFrame(rows, DOCS), "mix"), "mix").select("source", "mix.*").toPandas()
+    for _, own in mixed.groupby("source"):
+        assert (own["size"] * own.times).sum() == pytest.approx(own.target.iloc[0], rel=0.01) and own.times.between(0, 3).all()
+
+
 def test_wand_finds_all_items_above_the_threshold():
     rng = random.Random(4)
     words = [f"w{i}".encode() for i in range(60)]
