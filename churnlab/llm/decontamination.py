@@ -14,13 +14,15 @@ import math
 import string
 from bisect import bisect_left
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import documents, ship_code
+from churnlab.llm.common import documents, saved, ship_code, unused_name
 from churnlab.llm.words import slices, words_in
 from churnlab.sources.tables import read_named
 
@@ -30,8 +32,9 @@ THRESHOLD = 0.5
 OVERLAP, RUN = 0.5, 5
 POSTING_BLOCK = 32
 GROUPS = 64
-#: Items in one index, which every worker holds. A larger benchmark is searched index by index.
-INDEX_ITEMS = 50_000
+#: Most items, and characters of them, in one index, which every worker holds. A larger benchmark is searched in
+#: several passes over the documents, with one index at a time.
+INDEX_ITEMS, INDEX_LENGTH = 50_000, 50_000_000
 PUNCTUATION = string.punctuation.encode()
 HITS = "array<struct<item_id:bigint,score:double,question_overlap:double,answer_overlap:double,first_word:bigint>>"
 HIT = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()),
@@ -192,26 +195,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, into: str, text: str = "te
     ``benchmark`` has item_id and text, and may have an answer; without one, the second half of the
     text is what must be repeated besides the first, or, under ten words, the text as a whole: an item
     of one word is then found wherever that word is. Items without words are left out, a null or
-    empty text repeats none, repeated rows are searched alike, and other columns pass through.
+    empty text repeats none, repeated items count once, repeated documents are searched alike, and
+    other columns pass through.
     """
     ship_code(docs.sparkSession)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    n = benchmark.count()
-    shards = max(1, math.ceil(n / INDEX_ITEMS))
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    found = []
+    items = benchmark.select("item_id", "text", answer.alias("answer")).distinct()
+    n, length = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text") + F.coalesce(F.length("answer"), F.lit(0))), F.lit(0))).first()
+    shards = max(1, math.ceil(n / INDEX_ITEMS), math.ceil(length / INDEX_LENGTH))
+    if shards == 1:
+        return docs.withColumn(into, _searched(items, text)[0])
+    row, of, hits = (unused_name(docs, c) for c in ("row", "found_in", "found"))
+    docs = saved(docs.withColumn(row, F.monotonically_increasing_id()), "decontamination")
+    parts = []
     for k in range(shards):
-        items = []
-        for row in benchmark.where(shard == k).select("item_id", "text", answer.alias("answer")).orderBy("item_id", "text").collect():
-            question, reply = plain_words(row.text), plain_words(row.answer)
-            if not reply and len(question) >= 2 * RUN:
-                question, reply = question[:(len(question) + 1) // 2], question[(len(question) + 1) // 2:]
-            if question:
-                items.append((row.item_id, question, reply))
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items))
-        search = F.arrow_udf(lambda texts, index=index: pa.array(index.value.leaks(texts), HIT), HITS)
-        found.append(search(F.col(f"`{text}`")))
-    return docs.withColumn(into, F.concat(*found))
+        search, index = _searched(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == k), text)
+        parts.append(saved(docs.select(F.col(row).alias(of), search.alias(hits)).where(F.size(hits) > 0), "decontamination"))
+        index.destroy()
+    found = reduce(DataFrame.unionByName, parts).groupBy(of).agg(F.flatten(F.collect_list(hits)).alias(hits))
+    return (docs.join(found, F.col(row) == F.col(of), "left")
+            .withColumn(into, F.coalesce(hits, F.array().cast(HITS))).drop(row, of, hits))
+
+
+def _searched(items: DataFrame, text: str) -> tuple[Column, Broadcast]:
+    """The hits of each document's text among ``items``, and the index that every worker gets for it."""
+    known = []
+    for row in items.orderBy("item_id", "text", "answer").collect():
+        question, reply = plain_words(row.text), plain_words(row.answer)
+        if not reply and len(question) >= 2 * RUN:
+            question, reply = question[:(len(question) + 1) // 2], question[(len(question) + 1) // 2:]
+        if question:
+            known.append((row.item_id, question, reply))
+    index = items.sparkSession.sparkContext.broadcast(ItemIndex(known))
+    return F.arrow_udf(lambda texts: pa.array(index.value.leaks(texts), HIT), HITS)(F.col(f"`{text}`")), index
 
 
 def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,19 @@ def test_leaks_need_question_and_answer(spark):
     assert decontamination.find_leaks(spark.createDataFrame(rows, DOCS), bench.limit(0), "hits").where("size(hits) > 0").count() == 0
 
 
+def test_a_large_benchmark_is_searched_in_passes(spark, monkeypatch):
+    rng = random.Random(14)
+    items = [(i, text_of(rng, 30)) for i in range(40)]
+    bench = spark.createDataFrame(items + items[:5], "item_id long, text string")
+    rows = [(i % 30, f"{text_of(rng, 40)} {items[i % 30][1]} {items[i % 30 + 9][1]}", "s") for i in range(31)] + [(50, None, "s"), (51, "", "s")]
+    docs = spark.createDataFrame(rows, DOCS).withColumnsRenamed({"source": "found"})
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 15)
+    found = decontamination.find_leaks(docs, bench, "hits")
+    assert found.columns == [*docs.columns, "hits"]
+    got = sorted((r["doc_id"], sorted(h["item_id"] for h in r["hits"])) for r in found.collect())
+    assert got == sorted((d, [d, d + 9] if d < 50 else []) for d, *_ in rows)
+
+
 def test_short_answers_and_items_are_found(spark):
     rng = random.Random(13)
     questions = [text_of(rng, 12) for _ in range(8)]
