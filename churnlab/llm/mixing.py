@@ -78,14 +78,16 @@ def near_targets(taken: DataFrame, goals: DataFrame) -> DataFrame:
     """``taken`` (row, source, size, place, times) with the sources that miss their target brought nearer.
 
     Documents no longer than what is missing are taken once more in shuffled order, each if it still fits; if
-    too much was taken, such documents are taken once less. A source misses its target by half a document or
-    a few slots, so the documents chosen from, up to CHOICE times as much, are few at any size of the corpus.
+    too much was taken, such documents are taken once less. Every document still takes part in each full pass
+    over its source. A source misses its target by half a document or a few slots, so the documents chosen
+    from, up to CHOICE times as much, are few at any size of the corpus.
     """
     words = taken.groupBy(F.col("source").alias("source_")).agg(F.sum(F.col("size") * F.col("times")).alias("words"))
     gaps = (goals.join(words, F.col("source").eqNullSafe(F.col("source_")))
             .withColumn("gap", F.round(F.col("target") - F.col("words")).cast("long"))
-            .where(F.abs("gap") > NEAR * F.col("target")).select("source_", "gap", "source_size"))
-    free = F.when(F.col("gap") > 0, F.col("times") < MAX_REPEATS).otherwise(F.col("times") > 0)
+            .where(F.abs("gap") > NEAR * F.col("target"))
+            .select("source_", "gap", "source_size", F.floor(F.col("target") / F.col("source_size")).alias("passes")))
+    free = F.when(F.col("gap") > 0, F.col("times") < F.least(F.lit(MAX_REPEATS), F.col("passes") + 1)).otherwise(F.col("times") > F.col("passes"))
     drawn = F.abs(F.xxhash64("place") / F.lit(2.0 ** 63)) < CHOICE * F.abs("gap") / F.col("source_size")
     choice = (taken.join(gaps, F.col("source").eqNullSafe(F.col("source_"))).where(free & drawn & F.col("size").between(1, F.abs("gap")))
               .select("source", "gap", "row", "size", "place"))

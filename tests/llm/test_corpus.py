@@ -63,7 +63,9 @@ def test_shorter_documents_make_up_for_long_ones(spark):
     rows.append((240, None, "s0"))
     mixed = mixing.mix(mixing.size_up(spark.createDataFrame(rows, DOCS), "mix"), "mix").select("source", "mix.*").toPandas()
     for _, own in mixed.groupby("source"):
-        assert (own["size"] * own.times).sum() == pytest.approx(own.target.iloc[0], rel=0.01) and own.times.between(0, 3).all()
+        assert (own["size"] * own.times).sum() == pytest.approx(own.target.iloc[0], rel=0.01)
+        passes = own.target.iloc[0] // own["size"].sum()
+        assert own.times[own["size"] > 0].between(passes, min(3, passes + 1)).all()
 
 
 def test_wand_finds_all_items_above_the_threshold():
