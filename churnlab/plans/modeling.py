@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlab import workspace
 from churnlab.operators import cleaning, features as fe, models
+from churnlab.operators.sketching import variance_bounds
 from churnlab.operators.splitting import keyed_split, random_side, stratified_split
 from churnlab.plans.loading import LINES
 from churnlab.plans.profiling import EXTRACT, extract
@@ -105,6 +106,11 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.explained_variance(spark, table_state(spark, data_dir, finite=True)[1])
 
 
+def sketched_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(component, least, most): bounds on what ``pca_explained_variance`` reports, without a covariance matrix."""
+    return variance_bounds(standard_scale(spark, data_dir), "scaled", k=30)
+
+
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     if finite_rows(spark, data_dir).isEmpty():
         return _no_rows(spark, "component int, pos int, feature string, loading double")

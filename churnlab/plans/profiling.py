@@ -14,9 +14,12 @@ from churnlab import workspace
 from churnlab.operators import cleaning, gaps, profile
 from churnlab.operators.snapshots import SnapshotTable
 from churnlab.schema import KEY, LABEL, SUBSCRIBER_SCHEMA, VERSION, categorical_columns, is_float
+from churnlab.plans.sql_fragments import LATEST
 from churnlab.sources import tables
 
 EXTRACT = "subscriber_extract"
+#: Delivered bytes for each file of the table stored by customer.
+BUCKET_BYTES = 128 << 20
 
 
 def extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,28 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select(KEY, VERSION, "snapshot_month", "roam_avg", "area", LABEL)
 
 
+def subscribers_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriber table stored by customer, written once for each state of the delivered table.
+
+    What looks at one customer's records at a time, such as its latest record, needs no shuffle on it.
+    """
+    source = tables.table_path(data_dir, EXTRACT)
+    digest = workspace.fingerprint(spark, source)
+    folder = workspace.stable_dir(spark, "subscribers_by_customer", source, digest)
+    length = sum(int(state.split("|")[0]) for state in workspace.input_files(spark, source).values())
+    done = workspace.is_done(spark, folder)
+    table = tables.bucketed_table(extract(spark, data_dir), f"subscribers_by_customer_{digest}", KEY, VERSION,
+                                  8 + length // BUCKET_BYTES, f"{folder}/data", write=not done)
+    if not done:
+        workspace.mark_done(spark, folder)
+    return table
+
+
+def latest_subscriber_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's latest record, all columns, from the table stored by customer."""
+    return cleaning.latest_per_key(subscribers_by_customer(spark, data_dir), KEY, VERSION)
+
+
 def deduplicate_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     unique = cleaning.deduplicate(extract(spark, data_dir))
     return unique.select(KEY, VERSION, "snapshot_month", "rev_avg", "equip_days", LABEL)
@@ -242,3 +267,5 @@ SELECT customer_id, extracted_at, snapshot_month, rev_avg, equip_days, churn FRO
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC) AS rn
   FROM subscriber_extract) WHERE rn = 1
 """
+
+LATEST_SUBSCRIBER_RECORDS_SQL = f"SELECT * EXCLUDE (rn) FROM ({LATEST})"

@@ -52,5 +52,20 @@ def save_table(df: DataFrame, name: str, path: str | None = None,
     writer.saveAsTable(name)
 
 
+def bucketed_table(df: DataFrame, name: str, key: str, order: str, buckets: int, path: str, write: bool) -> DataFrame:
+    """The Parquet catalog table ``name`` at ``path``, in ``buckets`` files by ``key``, each sorted by ``key`` and ``order``.
+
+    With ``write``, it gets the rows of ``df``; without, the files are there and only this session's catalog has to
+    know them. Grouping, ranking or joining the table by ``key`` needs no shuffle. A key's rows are in one file, so
+    no key should have more than a small part of the rows.
+    """
+    spark, columns = df.sparkSession, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`, `{order}`) "
+              f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    if write:
+        df.repartition(buckets, key).write.insertInto(name, overwrite=True)
+    return spark.table(name)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
