@@ -182,7 +182,7 @@ def test_fuzzy_passages(spark):
     assert fuzzy_passages.shared_passages(df.where(F.lit(False))).count() == 0
 
 
-@pytest.mark.parametrize("change", ["parts", "replaced", "inserted", "dropped"])
+@pytest.mark.parametrize("change", ["parts", "replaced", "replaced often", "inserted", "dropped"])
 def test_changed_passages_are_found(spark, change):
     """Made-up passages of 60 to 80 words between other text: built from parts that occur earlier, or edited."""
     rng, docs, want = random.Random(8), [], set()
@@ -193,6 +193,8 @@ def test_changed_passages_are_found(spark, change):
         copy = list(passage)
         if change == "replaced":
             copy[3::8] = text_of(rng, len(copy[3::8])).split()
+        elif change == "replaced often":
+            copy[3::6] = text_of(rng, len(copy[3::6])).split()
         elif change == "inserted":
             copy.insert(rng.randint(5, 55), "new")
         elif change == "dropped":
@@ -205,6 +207,20 @@ def test_changed_passages_are_found(spark, change):
     assert found <= want and len(found) >= 0.9 * len(want)
 
 
+def test_every_two_documents_with_a_passage_are_linked(spark):
+    """Made-up passages whose overlapping parts all occur earlier, and one that twenty other documents have as well."""
+    rng, docs, want = random.Random(8), [], set()
+    around = lambda words: text_of(rng, 40) + " " + " ".join(words) + " " + text_of(rng, 40)
+    for i in range(0, 100, 5):
+        parts = [text_of(rng, 20).split() for _ in range(4)]
+        docs += [(i + k, around(parts[k] + parts[k + 1]), "s") for k in range(3)] + [(i + k, around(sum(parts, [])), "s") for k in (3, 4)]
+        want.add((i + 4, i + 3))
+    common, own = text_of(rng, 60).split(), text_of(rng, 60).split()
+    docs += [(k, around(common + (own if k > 117 else [])), "s") for k in range(100, 120)]
+    want |= {(k, 100) for k in range(101, 120)} | {(119, 118)}
+    assert {(r.doc_id, r.partner_id) for r in fuzzy_passages.shared_passages(spark.createDataFrame(docs, DOCS)).collect()} == want
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(100):
