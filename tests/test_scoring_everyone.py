@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.operators.evaluation import evaluate_categories
 from churnlab.operators.ranking import ranked
 from churnlab.operators.splitting import stratified_split
 from churnlab.plans import churn_reports, modeling, monitoring
@@ -78,6 +79,26 @@ def test_runs_by_group(spark, sf001, newest):
             assert same(r.missed, (pos.prediction != 1).mean()) and same(r.false_alarms, (neg.prediction == 1).mean())
 
 
+def test_categories_of_rows_in_many_batches(spark):
+    """Made-up scores with many ties, in batches of seven rows, against a count of all pairs."""
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame({"run": rng.integers(0, 3, 900), "label": rng.integers(0, 2, 900), "score": rng.integers(-9, 9, 900) / 8 * rng.integers(0, 2, 900),
+                         "prediction": rng.integers(0, 2, 900), "a": rng.choice(["x", "y", "", None], 900), "b": rng.choice(["x", "z"], 900)})
+    df = spark.createDataFrame(rows.astype(object).where(rows.notna(), None), "run long, label int, score double, prediction int, a string, b string")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r.run, r.column_name, r.value): r for r in evaluate_categories(df, "run", ["a", "b"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert len(got) == 3 * 5
+    for (run, name, value), r in got.items():
+        own = rows[(rows.run == run) & (rows[name] == value)]
+        pos, neg = own[own.label == 1], own[own.label == 0]
+        assert (r.n_pos, r.n_neg, r.fn, r.fp) == (len(pos), len(neg), (pos.prediction == 0).sum(), (neg.prediction == 1).sum())
+        assert same(r.auc, auc_of(pos.score.to_numpy(), neg.score.to_numpy()))
+
+
 def test_exact_split(spark, sf001):
     assert_same_rows(modeling.stratified_train_test_split(spark, sf001), duck(sf001), modeling.STRATIFIED_TRAIN_TEST_SPLIT_SQL)
 
