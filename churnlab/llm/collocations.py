@@ -38,6 +38,8 @@ KINDS = bytes((b in GAPS) + (b in BREAKS) for b in range(256))
 SAMPLE = 0.1
 #: The bitmap has 2^27 bits (16 MB). With more phrases than that it lets more of them be counted.
 BITS = 27
+#: Text counted at once; a worker holds about forty times as much meanwhile.
+PART_BYTES = 2 << 20
 COUNTS = "lang string, words int, phrase string, n long"
 
 
@@ -129,7 +131,7 @@ def count_phrases(batches: Iterator[pa.RecordBatch], longest: int, known, missed
     bits = None if known is None else known.value
     for batch in batches:
         at = 0
-        for part in slices(batch.column(0)):
+        for part in slices(batch.column(0), PART_BYTES):
             text = _Text(part, batch.column(1).slice(at, len(part)))
             at += len(part)
             n = len(text.word)
