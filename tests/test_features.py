@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from churnlab.operators import features as fe
+from churnlab import workspace
+from churnlab.operators import cleaning, features as fe
 from churnlab.plans import modeling
 from churnlab.plans.study import ChurnStudy
 from churnlab.schema import feature_names
@@ -160,3 +161,23 @@ def test_saved_state_reloads(spark, sf001):
     a = fe.scaler_stats(spark, study.features).toPandas()
     b = fe.scaler_stats(spark, again.features).toPandas()
     assert a.equals(b)
+
+
+def test_latest_record_counts_only_if_usable(spark):
+    rows = [(1, 1, 5.0, "a", 0), (1, 2, None, "b", 1), (2, 1, None, "a", 0), (2, 2, 7.0, "b", 1), (2, 2, 7.0, "b", 1),
+            (3, 1, 1.0, "c", 0), (4, 1, float("inf"), "c", 0), (None, 1, 2.0, "d", 1)]
+    df = spark.createDataFrame(rows, "id bigint, version int, measure double, code string, churn int")
+    latest = cleaning.latest_usable(df, "id", "version", exclude=("id", "version"))
+    assert latest.columns == df.columns
+    assert {tuple(r) for r in latest.collect()} == {(2, 2, 7.0, "b", 1), (3, 1, 1.0, "c", 0), (None, 1, 2.0, "d", 1)} and latest.count() == 3
+
+
+def test_tables_are_written_and_features_fitted_by_compiled_code(spark, tmp_path, monkeypatch):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before, seen = spark.conf.get(limit), []
+    workspace.written_table(spark, str(tmp_path / "t"), lambda: seen.append(spark.conf.get(limit)) or spark.range(3))
+    counted = fe.category_dictionary
+    monkeypatch.setattr(fe, "category_dictionary", lambda *a: seen.append(spark.conf.get(limit)) or counted(*a))
+    df = spark.createDataFrame([(1.0, "a"), (2.0, "b")], "measure double, code string")
+    fe.fit_features(df, k=None, numeric=["measure"], categorical=["code"])
+    assert seen == ["8000", "8000"] and spark.conf.get(limit) == before
