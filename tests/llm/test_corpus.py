@@ -7,11 +7,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlab.llm import decontamination, elias_fano, fuzzy_passages, mixing, near_duplicates, repeated_substrings, token_store
+from churnlab.llm.tokenizing import PieceEncoder
 
 DOCS = "doc_id long, text string, source string"
 
@@ -40,6 +42,15 @@ def test_token_store_holds_the_tokenizers_ids(spark):
     assert token_store.store_tokens(df.limit(0)).count() == 0
 
 
+def test_encoder_learns_a_word_once_whatever_stands_around_it():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = PieceEncoder(path), Tokenizer.from_file(path)
+    texts = ["a café café### café&& café.\ncafé", "an Inn\nInn Inn$$$ Inn*\n\nInn", "2× 3×. it's <|endoftext|>## ÷, é\u0301."]
+    ids, counts = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(p.decode() for p in encoder._slot if b"caf" in p) == [" café", "café"]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     sizes = {"a": 400, "b": 30, "c": 200, None: 100}
