@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from churnlab.operators import evaluation as ev, models
@@ -25,6 +26,15 @@ def test_default_settings(spark):
         models.make_classifier("knn")
 
 
+def test_forest_keeps_places_of_rows_and_grows_the_same_trees(spark):
+    rows = spark.range(400).select(F.array([F.pmod(F.hash("id", F.lit(i)), F.lit(50)).cast("double") for i in range(4)]).alias("x"))
+    train = rows.select(array_to_vector("x").alias("features"), (F.col("x")[0] + F.col("x")[1] > 50).cast("int").alias("label"))
+    assert models.make_classifier("forest").getCacheNodeIds()
+    kept, walked = (models.fit_classifier(train, "forest", numTrees=5, **more) for more in ({}, {"cacheNodeIds": False}))
+    splits = [[tree.toDebugString.split("\n", 1)[1] for tree in forest.trees] for forest in (kept, walked)]
+    assert splits[0] == splits[1] and "If" in splits[0][0]
+
+
 def test_comparison_laws(spark, sf001):
     rows = modeling.compare_models(spark, sf001).collect()
     assert [r["model"] for r in rows] == list(models.KINDS)
