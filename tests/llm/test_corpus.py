@@ -232,6 +232,50 @@ def test_every_two_documents_with_a_passage_are_linked(spark):
     assert {(r.doc_id, r.partner_id) for r in fuzzy_passages.shared_passages(spark.createDataFrame(docs, DOCS)).collect()} == want
 
 
+@pytest.mark.parametrize("to_first", [True, False])
+@pytest.mark.parametrize("size", [1, 5, 9, 400])
+def test_holders_are_matched_whatever_the_batches(to_first, size):
+    rng, few = random.Random(15), fuzzy_passages.FEW
+    rows, want = [], set()
+    for key, n in enumerate([1, 2, few - 1, few, few + 1, few + 2, 3 * few, 1, 5 * few, few]):
+        own = sorted((key, rng.randint(0, 90), rng.randint(0, 9), rng.randint(10, 19)) for _ in range(n))
+        rows += own
+        pairs = [(a, b) for i, a in enumerate(own) for b in (own[:i] if n <= few else own[:1] if to_first else [])]
+        want |= {(key, a[1], b[1], a[k], b[k]) for a, b in pairs if a[1] != b[1] for k in ((2, 3) if to_first else (2,))}
+        want |= {(key, a[1], None, a[2], a[2]) for a in own if n > few and not to_first}
+    table = pa.table(list(map(pa.array, zip(*rows))), names=["key", "doc_id", "place", "next"])
+    table = table if to_first else table.drop_columns("next")
+    got = [tuple(r.values()) for b in fuzzy_passages._holders(iter(table.to_batches(size)), to_first) for r in b.to_pylist()]
+    assert set(got) == want
+
+
+@pytest.mark.parametrize("size", [1, 7, 500])
+def test_matches_of_two_documents_are_chained_together(size):
+    rng, rows, want = random.Random(16), [], []
+    for doc in range(30):
+        own = sorted({(x, x + doc if doc % 3 else rng.randint(0, 300)) for x in rng.sample(range(300), rng.randint(1, 20))})
+        rows += [(doc, doc % 4 - 9, x, y) for x, y in own for _ in range(rng.randint(1, 3))]
+        want += [(doc, doc % 4 - 9, *c) for c in fuzzy_passages.chains(*map(list, zip(*own)))]
+    table = pa.table(list(map(pa.array, zip(*rows))), names=["doc_id", "partner_id", "x", "y"])
+    got = [tuple(r.values()) for b in fuzzy_passages._chains(iter(table.to_batches(size))) for r in b.to_pylist()]
+    assert sorted(got) == sorted(want)
+
+
+def test_texts_are_moved_once(spark, capsys):
+    rng = random.Random(17)
+    passage = text_of(rng, 60)
+    docs = spark.createDataFrame([(i, f"{text_of(rng, 20)} {passage}", "s") for i in range(4)], DOCS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        found = fuzzy_passages.shared_passages(docs)
+        assert len(found.collect()) == 6
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(100):
